@@ -66,17 +66,14 @@ def anti_join_not_in(df: DataFrame, key: str, excluded: DataFrame, excluded_key:
 
     Under those rules a single null in the excluded set makes the test unknown
     for every row, and a null ``key`` passes only when the set is empty. The
-    anti-join runs as an ordinary shuffled join on the key; the null cases are
-    settled by two one-row guards (whether the set is empty, whether it holds a
-    null), which are the only broadcast sides.
+    anti-join itself runs as an ordinary shuffled join on non-null keys; the
+    null cases are settled by one scalar subquery over the excluded set
+    (null when it is empty, 2 when it holds a null, else 1).
     """
     keys = excluded.select(F.col(excluded_key).alias("_k"))
     kept = df.join(keys.where(F.col("_k").isNotNull()), df[key] == F.col("_k"), "left_anti")
-    has_null = keys.where(F.col("_k").isNull()).limit(1)
-    kept = kept.join(F.broadcast(has_null), how="left_anti")
-    any_key = keys.limit(1)
-    null_rows = kept.where(F.col(key).isNull()).join(F.broadcast(any_key), how="left_anti")
-    return kept.where(F.col(key).isNotNull()).unionByName(null_rows)
+    state = keys.select(F.max(F.when(F.col("_k").isNull(), 2).otherwise(1))).scalar()
+    return kept.where(state.isNull() | ((state == F.lit(1)) & F.col(key).isNotNull()))
 
 
 def rows_at_group_min(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
