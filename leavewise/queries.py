@@ -8,11 +8,17 @@ in :mod:`leavewise.plans.report` that publish files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from leavewise.plans import eligibility, leave, lookups, roster
+from leavewise.operators import intervals
+from leavewise.plans import analytics, eligibility, leave, lookups, quality, report, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
+from leavewise.sources.extracts import read_published, work_folder
 from leavewise.sources.tables import Sources
+from leavewise.streaming import incremental, maintain
 
 DEFAULT_YEAR = DEFAULT_POLICY.snapshot_year
 
@@ -118,3 +124,252 @@ def final_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> Da
 
 def roster_duplicate_audit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return roster.roster_duplicate_audit(final_roster(spark, root, year))
+
+
+# --- roster reports ------------------------------------------------------------
+
+def overdue_faculty(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.overdue_faculty(final_roster(spark, root, year), _policy(year))
+
+
+def eligible_applicants(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.eligible_applicants(final_roster(spark, root, year))
+
+
+def department_eligibility_counts(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.department_eligibility_counts(final_roster(spark, root, year))
+
+
+def college_rollup(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.college_rollup(final_roster(spark, root, year))
+
+
+def eligibility_forecast(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.eligibility_forecast(final_roster(spark, root, year))
+
+
+def roster_year_diff(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.roster_year_diff(final_roster(spark, root, year - 1), final_roster(spark, root, year))
+
+
+def review_sample_by_college(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.review_sample_by_college(final_roster(spark, root, year))
+
+
+def excluded_from_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    s = Sources(spark, root)
+    p = _policy(year)
+    extract = eligibility.eligibility_extract_of(s, p)
+    active = lookups.active_population(s.appointments(year), p)
+    return analytics.excluded_from_roster(extract, active, s.appointments(year))
+
+
+# --- career events ---------------------------------------------------------------
+
+def event_academic_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.event_academic_calendar(Sources(spark, root).career_events)
+
+
+def sabbatical_spacing(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sabbatical_spacing(sabbatical_history(spark, root))
+
+
+def rank_progression_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.rank_progression_intervals(Sources(spark, root).career_events)
+
+
+def other_class_sabbatical_gap(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.other_class_sabbatical_gap(Sources(spark, root).career_events)
+
+
+def sabbatical_without_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sabbatical_without_tenure(prior_sabbatical_eligibility(spark, root))
+
+
+def eligibility_as_of_load(spark: SparkSession, root: str, at: str = "2015-06-30 00:00:00") -> DataFrame:
+    """The extract computed only from career events loaded by ``at``."""
+    s = Sources(spark, root)
+    loaded = s.career_events.where(F.col("row_loaded_at") <= F.lit(at).cast("timestamp_ntz"))
+    return eligibility.eligibility_extract_of(s.with_table("career_events", loaded))
+
+
+# --- job history and leave ---------------------------------------------------------
+
+def current_job_status(spark: SparkSession, root: str, at: str = "2023-11-01 00:00:00") -> DataFrame:
+    return analytics.current_job_status(Sources(spark, root).job_history, at)
+
+
+def late_row_report(spark: SparkSession, root: str, lag_days: int = 180) -> DataFrame:
+    return analytics.late_row_report(Sources(spark, root).job_history, lag_days)
+
+
+def leave_semester_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.leave_semester_counts(leave_spells(spark, root))
+
+
+def open_leave_list(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.open_leave_list(leave_spells(spark, root))
+
+
+def long_leave_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.long_leave_exceptions(leave_spells(spark, root))
+
+
+def leave_bucket_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.leave_bucket_distribution(leave_spells(spark, root))
+
+
+def department_leave_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.department_leave_totals(leave_spells(spark, root))
+
+
+def top_departments_by_leave(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_departments_by_leave(leave_spells(spark, root))
+
+
+def approx_leave_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_leave_duration_quantiles(leave_spells(spark, root))
+
+
+def leave_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.overlap_counts(leave_spells(spark, root))
+
+
+def merged_leave_days(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.merged_days(leave_spells(spark, root))
+
+
+def open_leave_end_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.open_leave_end_estimate(leave_spells(spark, root))
+
+
+# --- snapshots ------------------------------------------------------------------------
+
+def headcount_by_rank_year(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.headcount_by_rank_year(Sources(spark, root).table("appointment_snapshots"))
+
+
+def department_moves(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.department_moves(Sources(spark, root).table("personnel_snapshots"))
+
+
+def department_name_catalog(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.department_name_catalog(Sources(spark, root).personnel(year))
+
+
+def admin_years(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.admin_years(Sources(spark, root).table("appointment_snapshots"))
+
+
+def primary_rank_ties(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return analytics.primary_rank_ties(primary_rank(spark, root, year))
+
+
+def approx_faculty_per_department(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_faculty_per_department(Sources(spark, root).table("personnel_snapshots"))
+
+
+# --- source data checks -----------------------------------------------------------------
+
+def missing_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    s = Sources(spark, root)
+    return quality.missing_crosswalk(s.career_events, s.person_ids)
+
+
+def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.crosswalk_conflicts(Sources(spark, root).person_ids)
+
+
+def tenure_multiplicity(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tenure_multiplicity(Sources(spark, root).tenure)
+
+
+def name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.name_conflicts(Sources(spark, root).hr_personal)
+
+
+def duplicate_source_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_source_rows(Sources(spark, root))
+
+
+def source_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_null_profile(Sources(spark, root))
+
+
+def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return quality.person_identity_clusters(Sources(spark, root).person_ids)
+
+
+def job_history_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the valid and quarantined job-history rows; returns the quarantined ones."""
+    out = out_root or os.path.join(work_folder(spark), "quarantine")
+    checked = quality.job_history_checks(Sources(spark, root).job_history)
+    return quality.split_quarantine(checked, os.path.join(out, "job_history_valid"),
+                                    os.path.join(out, "job_history_quarantine"))
+
+
+def career_events_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the valid and quarantined career events; returns the quarantined ones."""
+    out = out_root or os.path.join(work_folder(spark), "quarantine")
+    checked = quality.career_event_checks(Sources(spark, root).career_events)
+    return quality.split_quarantine(checked, os.path.join(out, "career_events_valid"),
+                                    os.path.join(out, "career_events_quarantine"))
+
+
+# --- published report -----------------------------------------------------------------
+
+def annual_report_run(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                      out_root: str | None = None) -> DataFrame:
+    """Runs the yearly report into ``out_root`` (default: under the checkpoint folder)."""
+    out = out_root or os.path.join(work_folder(spark), "report")
+    return report.annual_report(Sources(spark, root), out, _policy(year))
+
+
+def report_rerun_after_stop(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                            out_root: str | None = None) -> DataFrame:
+    """Runs the yearly report into a folder that may hold a stopped earlier run.
+
+    Each table's year is replaced whole, so whatever a stopped run left behind
+    is superseded; the stored final roster is returned.
+    """
+    out = out_root or os.path.join(work_folder(spark), "report")
+    report.annual_report(Sources(spark, root), out, _policy(year))
+    return read_published(spark, out, "final_roster", year)
+
+
+def multi_year_roster(spark: SparkSession, root: str) -> DataFrame:
+    return report.multi_year_roster(Sources(spark, root))
+
+
+def roster_history_upsert(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    out = history_root or os.path.join(work_folder(spark), "history")
+    return report.roster_history(Sources(spark, root), out)
+
+
+# --- streams and incremental maintenance ------------------------------------------------
+
+def _state(spark: SparkSession, name: str, state_root: str | None) -> str:
+    return state_root or os.path.join(work_folder(spark), "streams", name)
+
+
+def leave_spells_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return maintain.maintain_leave_spells(spark, root, _state(spark, "leave_spells", state_root))
+
+
+def eligibility_extract_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return maintain.maintain_eligibility_extract(
+        spark, root, _state(spark, "eligibility_extract", state_root))
+
+
+def job_history_dedup_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return maintain.deduplicate_job_history(spark, root, _state(spark, "job_history_dedup", state_root))
+
+
+def event_month_windows(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return maintain.event_month_windows(spark, root, _state(spark, "event_month_windows", state_root))
+
+
+def leave_summary_incremental_merge(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                                    state_root: str | None = None) -> DataFrame:
+    return incremental.incremental_leave_summary(
+        Sources(spark, root), _state(spark, "leave_summary_merge", state_root), _policy(year))
