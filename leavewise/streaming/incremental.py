@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from leavewise.functions.calendar import micros_since_epoch
 from leavewise.plans import eligibility, leave, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
-from leavewise.schemas import LEAVE_SUMMARY_COLUMNS
+from leavewise.schemas import LEAVE_SUMMARY_COLUMNS, _schema
 from leavewise.sources.tables import Sources
 
 
@@ -36,6 +36,14 @@ def load_cutoffs(job_history: DataFrame, loads: int) -> list[str]:
     return out
 
 
+# Stored summary rows with their bucket; read with this schema so that an
+# empty table (no leave yet) reads as empty instead of failing.
+STORED = _schema(
+    "eid STRING, employee_name STRING, total_days_on_leave DOUBLE, annual_rate DOUBLE, "
+    "rounded_annual_rate DOUBLE, accrued_leave INT, _bucket INT"
+)
+
+
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -72,7 +80,7 @@ def incremental_leave_summary(sources: Sources, state_root: str, policy: Policy
         fresh = leave.leave_summary(relevant, policy).withColumn("_bucket", _bucket("eid", buckets))
         buckets_hit = touched.select(_bucket("eid", buckets).alias("_bucket")).distinct()
         if os.path.isdir(stored):
-            kept = (spark.read.parquet(stored).join(buckets_hit, "_bucket", "left_semi")
+            kept = (spark.read.schema(STORED).parquet(stored).join(buckets_hit, "_bucket", "left_semi")
                     .join(touched, "eid", "left_anti"))
             merged = kept.select(*LEAVE_SUMMARY_COLUMNS, "_bucket").unionByName(fresh)
         else:
@@ -90,4 +98,6 @@ def incremental_leave_summary(sources: Sources, state_root: str, policy: Policy
         spark.createDataFrame([(number, cutoff)], "load int, cutoff string").write.mode(
             "append").parquet(progress)
         previous = upper
-    return spark.read.parquet(stored).select(*LEAVE_SUMMARY_COLUMNS)
+    if not os.path.isdir(stored):
+        return spark.createDataFrame([], STORED).select(*LEAVE_SUMMARY_COLUMNS)
+    return spark.read.schema(STORED).parquet(stored).select(*LEAVE_SUMMARY_COLUMNS)

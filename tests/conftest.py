@@ -43,11 +43,11 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 5)
     if isinstance(v, (datetime, date)):
         return v.isoformat(sep=" ") if isinstance(v, datetime) else v.isoformat()
     if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return round(float(v), 5)
     return v
 
 

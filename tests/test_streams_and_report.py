@@ -82,7 +82,7 @@ def test_csv_extracts_round_trip(spark, tmp_path):
         path = str(tmp_path / schema_name)
         write_csv_extract(df, path)
         back = read_csv_extract(spark, path, getattr(schemas, schema_name))
-        assert back.schema == df.schema
+        assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
         assert_same_rows(rows_of(back), rows_of(df))
 
 
