@@ -36,7 +36,12 @@ BLOCKS_PER_HOT_KEY = 64
 COPY_CHUNK_ROWS = 1_000_000
 
 
-def _order_struct(order: Sequence[str], payload: Sequence[str]) -> Column:
+def ordered_struct(order: Sequence[str], payload: Sequence[str]) -> Column:
+    """A struct whose natural ordering sorts by ``order`` ascending, nulls last.
+
+    ``min``/``max`` of it pick the first/last row of a group in one
+    aggregation; the ``payload`` fields carry the row's values.
+    """
     # (is_null, value) pairs make a plain struct comparison sort ascending with
     # nulls last; payload fields only break ties between identical sort values.
     fields: list[Column] = []
@@ -52,7 +57,7 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], largest: boo
           count_as: str | None) -> DataFrame:
     payload = [c for c in df.columns if c not in keys]
     ordered = list(order) + [c for c in payload if c not in order]
-    agg = (F.max if largest else F.min)(_order_struct(ordered, payload)).alias("_pick")
+    agg = (F.max if largest else F.min)(ordered_struct(ordered, payload)).alias("_pick")
     aggs = [agg]
     if count_as:
         aggs.append(F.count(F.lit(1)).cast("int").alias(count_as))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions.calendar import add_months_keep_end, ay_fall, ay_label, micros_since_epoch
-from leavewise.operators.ordering import first_per_key, last_per_key, number_rows
+from leavewise.operators.ordering import first_per_key, last_per_key, number_rows, ordered_struct
 from leavewise.operators.relational import anti_join_not_in
 from leavewise.policy import DEFAULT_POLICY, Policy
 from leavewise.schemas import ELIGIBILITY_EXTRACT
@@ -93,16 +93,21 @@ def sabbatical_history(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     )
 
 
-def _projection(df: DataFrame, policy: Policy, appointment_anchor: bool) -> DataFrame:
+def _projection(df: DataFrame, policy: Policy) -> DataFrame:
+    """Eligible and application years and dates projected from the anchor.
+
+    Labels move ``wait_years`` (plus one for pre-tenure) from the anchor's
+    academic year. Dates move 72 months from the anchor's begin, 84 only for a
+    pre-tenure appointment anchor; the application date is 12 months earlier.
+    """
     fall = F.col("ay_fall")
     extra = F.col("pre_tenure") * F.lit(policy.pre_tenure_extra_years)
     next_year = fall + F.lit(policy.wait_years) + extra
     apply_year = next_year - F.lit(policy.application_lead_years)
-    base_months = 12 * policy.wait_years
-    if appointment_anchor:
-        months = F.lit(base_months) + F.lit(12 * policy.pre_tenure_extra_years) * F.col("pre_tenure")
-    else:
-        months = F.lit(base_months)
+    appointment_extra = F.when(
+        F.col("sabbatical") == 0, F.lit(12 * policy.pre_tenure_extra_years) * F.col("pre_tenure")
+    ).otherwise(F.lit(0))
+    months = F.lit(12 * policy.wait_years) + appointment_extra
     apply_months = months - F.lit(12 * policy.application_lead_years)
     return df.withColumns({
         "next_eligible_sabbatical": ay_label(next_year),
@@ -116,6 +121,52 @@ def _extract_columns(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in ELIGIBILITY_EXTRACT.fields])
 
 
+def anchors(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The anchor event of every faculty id, from one aggregation of its events.
+
+    A single ``groupBy(fis_id)`` (combined map-side, so a faculty id with many
+    events costs no more than any other) yields, per person: the last
+    tenure-track sabbatical by the history's order and how many there are,
+    whether there is a sabbatical of any class, and the first tenure-track
+    appointment. The anchor is the last sabbatical; failing that, the first
+    appointment of someone with no sabbatical at all, unless some sabbatical
+    has a missing faculty id (SQL ``NOT IN`` then excludes everyone), which
+    one scalar subquery settles. ``record_number`` is the sabbatical count, or 1.
+    """
+    tt = F.col("event_jobclass").isin(*policy.tenure_track_codes)
+    is_sab = F.col("event_desc") == F.lit(policy.sabbatical_desc)
+    is_appt = (F.col("event_desc") == F.lit(policy.appointment_desc)) & tt
+    payload = ["eid", *EVENT_COLUMNS, "pre_tenure"]
+    event = ordered_struct(EVENT_ORDER, payload)
+    per = enriched.where(F.col("fis_id").isNotNull() & (is_sab | is_appt)).groupBy("fis_id").agg(
+        F.max(F.when(is_sab & tt, event)).alias("_last"),
+        F.count(F.when(is_sab & tt, F.lit(1))).alias("_sabbaticals"),
+        F.max(is_sab.cast("int")).alias("_any_sabbatical"),
+        F.min(F.when(is_appt, event)).alias("_first"),
+    )
+    blocked = (enriched.where(F.col("fis_id").isNull() & is_sab)
+               .select((F.count(F.lit(1)) > 0).alias("_blocked")).scalar())
+    use_sab = F.col("_sabbaticals") > 0
+    use_appt = (F.col("_any_sabbatical") == 0) & F.col("_first").isNotNull() & ~blocked
+    chosen = per.select(
+        "fis_id",
+        F.when(use_sab, F.col("_last")).when(use_appt, F.col("_first")).alias("_a"),
+        F.when(use_sab, F.col("_sabbaticals")).otherwise(F.lit(1)).cast("int").alias("record_number"),
+        F.when(use_sab, F.lit(1)).otherwise(F.lit(0)).alias("sabbatical"),
+    ).where(F.col("_a").isNotNull())
+    return chosen.select(
+        "fis_id", "record_number", "sabbatical", *[F.col(f"_a.{c}").alias(c) for c in payload])
+
+
+def _extract_from_anchors(anchor_rows: DataFrame, policy: Policy) -> DataFrame:
+    dated = anchor_rows.withColumns(_calendar_columns(policy))
+    projected = _projection(dated, policy)
+    # An appointment anchor reports no end date (its end month and year stay).
+    projected = projected.withColumn(
+        "event_end_date", F.when(F.col("sabbatical") == 1, F.col("event_end_date")))
+    return _extract_columns(projected)
+
+
 def prior_sabbatical_eligibility(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Eligibility projected from each faculty member's latest tenure-track sabbatical.
 
@@ -125,8 +176,7 @@ def prior_sabbatical_eligibility(enriched: DataFrame, policy: Policy = DEFAULT_P
     """
     sabbaticals = _tenure_track_sabbaticals(enriched, policy).where(F.col("fis_id").isNotNull())
     latest = last_per_key(sabbaticals, ["fis_id"], EVENT_ORDER, count_as="record_number")
-    projected = _projection(latest.withColumns(_calendar_columns(policy)), policy, False)
-    return _extract_columns(projected.withColumn("sabbatical", F.lit(1)))
+    return _extract_from_anchors(latest.withColumn("sabbatical", F.lit(1)), policy)
 
 
 def first_appointment_eligibility(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -144,23 +194,17 @@ def first_appointment_eligibility(enriched: DataFrame, policy: Policy = DEFAULT_
     candidates = anti_join_not_in(appointments, "fis_id", sabbatical_ids, "fis_id")
     candidates = candidates.where(F.col("fis_id").isNotNull())
     first = first_per_key(candidates, ["fis_id"], EVENT_ORDER)
-    dated = first.withColumns(_calendar_columns(policy)).withColumns({
-        "record_number": F.lit(1),
-        "sabbatical": F.lit(0),
-    })
-    projected = _projection(dated, policy, True)
-    return _extract_columns(projected.withColumn("event_end_date", F.lit(None)))
+    first = first.withColumns({"record_number": F.lit(1), "sabbatical": F.lit(0)})
+    return _extract_from_anchors(first, policy)
 
 
 def eligibility_extract_from(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Both anchor branches together: at most one row per faculty id.
+    """Both anchor branches together: exactly one row per faculty id with an anchor.
 
-    The branches are disjoint by construction (one needs a sabbatical, the
-    other none), so no de-duplication pass is needed.
+    Built from :func:`anchors`, so the events are joined and aggregated once
+    for both branches; the per-branch functions above compute one branch each.
     """
-    return prior_sabbatical_eligibility(enriched, policy).unionByName(
-        first_appointment_eligibility(enriched, policy)
-    )
+    return _extract_from_anchors(anchors(enriched, policy), policy)
 
 
 def enriched_from(sources: Sources) -> DataFrame:

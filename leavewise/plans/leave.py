@@ -93,9 +93,14 @@ def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     included) and is repeated on each of the employee's distinct names.
     ``accrued_leave`` is always 1; leave never moves an eligibility date.
     """
-    totals = relevant.groupBy("eid").agg(F.sum("duration_days").alias("total_days_on_leave"))
-    people = relevant.select("eid", "employee_name").distinct()
-    summary = null_safe_join(people, totals, ["eid"], "inner")
+    # One aggregation per employee: the total and the set of its names (a
+    # struct keeps a missing name as a member), then one row per name.
+    per = relevant.groupBy("eid").agg(
+        F.sum("duration_days").alias("total_days_on_leave"),
+        F.collect_set(F.struct("employee_name")).alias("_names"),
+    )
+    summary = per.select("eid", F.explode("_names.employee_name").alias("employee_name"),
+                         "total_days_on_leave")
     summary = summary.withColumn(
         "annual_rate", annual_rate("total_days_on_leave", policy.days_per_year)
     )

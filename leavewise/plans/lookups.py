@@ -49,6 +49,22 @@ def active_population(appointments: DataFrame, policy: Policy = DEFAULT_POLICY)
     return active.select("eid").distinct()
 
 
+def appointment_flags(appointments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per employee of the year: ``active`` (1 or 0) and ``current_admin`` (1 or null).
+
+    The two rules of :func:`active_population` and :func:`admin_flags` in one
+    aggregation over the year's appointments.
+    """
+    appts = normalize_text(appointments.select("eid", "jobcode", "big3"))
+    retiree = F.coalesce(F.col("jobcode").startswith(policy.retiree_prefix), F.lit(False))
+    active = (F.col("big3") != F.lit(0)) & ~retiree
+    admin = F.col("jobcode").isin(*policy.admin_codes)
+    return appts.groupBy("eid").agg(
+        F.coalesce(F.max(F.when(active, F.lit(1))), F.lit(0)).alias("active"),
+        F.max(F.when(admin, F.lit(1))).alias("current_admin"),
+    )
+
+
 def admin_flags(appointments: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Employees with an administrative appointment, flagged 1."""
     appts = normalize_text(appointments.select("eid", "jobcode"))

@@ -34,12 +34,13 @@ def active_roster(extract: DataFrame, sources: Sources, policy: Policy = DEFAULT
     personnel = sources.personnel(year)
     extract = normalize_text(extract)
 
-    active = lookups.active_population(appts, policy)
-    rows = null_safe_join(extract, active, ["eid"], "left_semi")
+    # Active employees and their admin flag come from one pass over the year's
+    # appointments (one row per employee, so the inner join never multiplies).
+    flags = lookups.appointment_flags(appts, policy).where(F.col("active") == 1).drop("active")
+    rows = null_safe_join(extract, flags, ["eid"], "inner")
 
     names = normalize_text(sources.hr_personal.select(F.col("employee_id").alias("eid"), "employee_name"))
     rows = null_safe_join(rows, names, ["eid"], "left")
-    rows = null_safe_join(rows, lookups.admin_flags(appts, policy), ["eid"], "left")
     homes = lookups.tenure_home(sources.tenure, personnel, policy)
     rows = null_safe_join(rows, homes, ["fis_id"], "left")
     crosswalk = normalize_text(lookups.person_crosswalk(sources.person_ids))

@@ -149,7 +149,15 @@ def eligibility_forecast(spark: SparkSession, root: str, year: int = DEFAULT_YEA
 
 
 def roster_year_diff(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.roster_year_diff(final_roster(spark, root, year - 1), final_roster(spark, root, year))
+    """Changes between the rosters of ``year - 1`` and ``year``.
+
+    Both rosters come from one multi-year roster, so the year-independent
+    extract and leave spells are computed once.
+    """
+    both = report.multi_year_roster(Sources(spark, root), [year - 1, year])
+    previous = both.where(F.col("report_year") == year - 1).drop("report_year")
+    current = both.where(F.col("report_year") == year).drop("report_year")
+    return analytics.roster_year_diff(previous, current)
 
 
 def review_sample_by_college(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -17,8 +17,9 @@ are never touched.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,8 +34,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_csv_extract(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a CSV folder with a header row, replacing earlier output."""
+def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
+    """Writes ``df`` as a CSV folder with a header row, replacing earlier output.
+
+    With ``order`` the rows are sorted globally first (a range-partitioned
+    sort, so part files follow one another in order); sorting happens only
+    here, at the export, never inside the jobs.
+    """
+    if order:
+        df = df.orderBy(*order)
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
@@ -44,15 +52,19 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
 
 
-def publish_year(df: DataFrame, root: str, name: str, year: int) -> None:
-    """Replaces year ``year`` of report table ``name`` under ``root``."""
-    (df.withColumn("report_year", F.lit(year))
-     .write.mode("overwrite")
+def publish_years(df: DataFrame, root: str, name: str) -> None:
+    """Replaces, in report table ``name``, every year present in ``df.report_year``."""
+    (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_year")
      .parquet(os.path.join(root, name)))
 
 
+def publish_year(df: DataFrame, root: str, name: str, year: int) -> None:
+    """Replaces year ``year`` of report table ``name`` under ``root``."""
+    publish_years(df.withColumn("report_year", F.lit(year)), root, name)
+
+
 def read_published(spark: SparkSession, root: str, name: str, year: int | None = None) -> DataFrame:
     """Reads report table ``name``; with ``year``, only that year, without the year column."""
     df = spark.read.parquet(os.path.join(root, name))
