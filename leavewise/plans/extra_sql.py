@@ -172,7 +172,7 @@ flagged AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE
                       OVER (PARTITION BY eid ORDER BY s, e, prev_end NULLS FIRST ROWS UNBOUNDED PRECEDING) AS grp
             FROM ordered),
 blocks AS (SELECT eid, grp, min(s) AS bs, max(e) AS be FROM flagged GROUP BY eid, grp),
-merged AS (SELECT eid, sum((epoch_us(be) - epoch_us(bs)) / 86400000000.0) AS merged_days FROM blocks GROUP BY eid)
+merged AS (SELECT eid, sum(epoch_us(be) - epoch_us(bs)) / 86400000000.0 AS merged_days FROM blocks GROUP BY eid)
 SELECT c.eid, count(*) AS spells, sum(c.duration_days) AS raw_days, m.merged_days
 FROM closed c JOIN merged m ON c.eid = m.eid
 GROUP BY c.eid, m.merged_days"""
