@@ -319,11 +319,20 @@ def headcount_by_rank_year(appointments: DataFrame) -> DataFrame:
     )
 
 
-def department_moves(personnel: DataFrame) -> DataFrame:
-    """Employees whose set of departments changed from one snapshot year to the next."""
+def _department_sets(personnel: DataFrame) -> DataFrame:
+    """One row per employee and snapshot year with the sorted set of its departments.
+
+    The set is built map-side (partial aggregation), so an employee with many
+    rows in a year sends one small set per task to the shuffle.
+    """
     rows = normalize_text(personnel.select("eid", "snapshot_year", "deptid"), ["deptid"])
-    sets = rows.groupBy("eid", "snapshot_year").agg(
+    return rows.groupBy("eid", "snapshot_year").agg(
         F.array_sort(F.collect_set("deptid")).alias("_depts"))
+
+
+def department_moves(personnel: DataFrame) -> DataFrame:
+    """Employees whose set of departments changed from one snapshot year to the next."""
+    sets = _department_sets(personnel)
     prev = sets.select("eid", (F.col("snapshot_year") + 1).alias("snapshot_year"),
                        F.col("_depts").alias("_prev"))
     joined = sets.join(prev, ["eid", "snapshot_year"], "inner").where(F.col("_depts") != F.col("_prev"))
@@ -334,6 +343,42 @@ def department_moves(personnel: DataFrame) -> DataFrame:
     )
 
 
+def department_history(personnel: DataFrame) -> DataFrame:
+    """Department set of each employee in every snapshot year, with the year it began.
+
+    A stay is a run of consecutive snapshot years with the same department set;
+    a different set or a missing year starts a new stay. ``since_year`` is the
+    first year of the stay, ``years_in_place`` counts its years up to this one,
+    and ``moved_from`` is the set held the year before the stay began (null when
+    the employee was not in that year's snapshot).
+
+    The window runs over the per-year sets, one row per employee and year, so a
+    partition holds at most one row per snapshot year whatever the row counts.
+    One ordered window does all the work: the start of the current stay is the
+    running maximum of (year, previous set) taken at each stay's first row.
+    """
+    sets = _department_sets(personnel)
+    w = Window.partitionBy("eid").orderBy("snapshot_year")
+    prev_year = F.lag("snapshot_year").over(w)
+    prev_depts = F.lag("_depts").over(w)
+    follows = prev_year.eqNullSafe(F.col("snapshot_year") - 1)
+    starts = ~follows | (prev_depts != F.col("_depts"))
+    start = F.when(starts, F.struct(
+        F.col("snapshot_year").alias("year"),
+        F.when(follows, F.array_join(prev_depts, ",")).alias("depts"),
+    ))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stays = sets.withColumn("_start", start).withColumn("_stay", F.max("_start").over(running))
+    return stays.select(
+        "eid",
+        F.col("snapshot_year").cast("int"),
+        F.array_join("_depts", ",").alias("depts"),
+        F.col("_stay.year").cast("int").alias("since_year"),
+        (F.col("snapshot_year") - F.col("_stay.year") + 1).cast("int").alias("years_in_place"),
+        F.col("_stay.depts").alias("moved_from"),
+    )
+
+
 def department_name_catalog(personnel: DataFrame) -> DataFrame:
     """Department codes of a year with their raw and display names."""
     names = normalize_text(personnel.select("deptid", "deptname")).distinct()

@@ -191,6 +191,28 @@ SELECT c.eid, c.snapshot_year, p.depts AS previous_depts, c.depts AS current_dep
 FROM s c JOIN s p ON c.eid = p.eid AND c.snapshot_year = p.snapshot_year + 1
 WHERE c.depts <> p.depts"""
 
+DEPARTMENT_HISTORY_SQL = f"""
+WITH s AS (
+    SELECT eid, snapshot_year,
+           coalesce(array_to_string(list_sort(list_distinct(list({_clean('deptid')}))), ','), '') AS depts
+    FROM personnel_snapshots GROUP BY eid, snapshot_year),
+m AS (
+    SELECT *, lag(snapshot_year) OVER (PARTITION BY eid ORDER BY snapshot_year) AS py,
+              lag(depts) OVER (PARTITION BY eid ORDER BY snapshot_year) AS pd
+    FROM s),
+r AS (
+    SELECT *, CASE WHEN py IS NULL OR py <> snapshot_year - 1 OR pd <> depts THEN 1 ELSE 0 END AS starts
+    FROM m),
+g AS (
+    SELECT *, sum(starts) OVER (PARTITION BY eid ORDER BY snapshot_year
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stay
+    FROM r)
+SELECT eid, CAST(snapshot_year AS INTEGER) AS snapshot_year, depts,
+       CAST(min(snapshot_year) OVER (PARTITION BY eid, stay) AS INTEGER) AS since_year,
+       CAST(snapshot_year - min(snapshot_year) OVER (PARTITION BY eid, stay) + 1 AS INTEGER) AS years_in_place,
+       max(CASE WHEN starts = 1 AND py = snapshot_year - 1 THEN pd END) OVER (PARTITION BY eid, stay) AS moved_from
+FROM g"""
+
 DEPARTMENT_NAME_CATALOG_SQL = f"""
 WITH d AS (SELECT DISTINCT {_clean('deptid')} AS deptid, {_clean('deptname')} AS deptname
            FROM personnel_snapshots WHERE snapshot_year = {YEAR})

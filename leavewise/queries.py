@@ -261,6 +261,10 @@ def department_moves(spark: SparkSession, root: str) -> DataFrame:
     return analytics.department_moves(Sources(spark, root).table("personnel_snapshots"))
 
 
+def department_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.department_history(Sources(spark, root).table("personnel_snapshots"))
+
+
 def department_name_catalog(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return analytics.department_name_catalog(Sources(spark, root).personnel(year))
 

@@ -12,7 +12,7 @@ NO_PAIRS = [
     "enriched_events", "sabbatical_history", "eligibility_extract", "leave_spells",
     "active_roster", "relevant_leave", "leave_summary", "final_roster", "roster_duplicate_audit",
     "leave_overlap_counts", "merged_leave_days", "current_job_status", "college_rollup",
-    "sabbatical_spacing", "rank_progression_intervals", "department_moves",
+    "sabbatical_spacing", "rank_progression_intervals", "department_moves", "department_history",
     "open_leave_end_estimate", "excluded_from_roster",
 ]
 
@@ -42,3 +42,29 @@ def test_leave_filter_and_columns_reach_the_scan(spark):
     assert "EqualTo(job_emplmnt_status_code,L)" in scan
     assert "In(job_jb_code" in scan
     assert "row_loaded_at" not in scan.split("ReadSchema:")[1]
+
+
+def test_department_history_stays(spark):
+    from leavewise.plans.analytics import department_history
+
+    rows = [
+        # a stay of two years, a move, a repeated row and a padded code
+        (2019, "e1", "D1"), (2020, "e1", "D1"), (2021, "e1", "D2"), (2021, "e1", "D2 "),
+        # back to the old department after a missing year: a new stay without a source
+        (2023, "e1", "D2"), (2024, "e1", "D1"),
+        # two departments at once, then one of them; an empty and a null code
+        (2020, "e2", "B"), (2020, "e2", "A"), (2021, "e2", "A"), (2022, "e2", ""), (2022, "e2", None),
+    ]
+    personnel = spark.createDataFrame(rows, "snapshot_year int, eid string, deptid string")
+    got = {(r.eid, r.snapshot_year): (r.depts, r.since_year, r.years_in_place, r.moved_from)
+           for r in department_history(personnel).collect()}
+    assert got == {
+        ("e1", 2019): ("D1", 2019, 1, None),
+        ("e1", 2020): ("D1", 2019, 2, None),
+        ("e1", 2021): ("D2", 2021, 1, "D1"),
+        ("e1", 2023): ("D2", 2023, 1, None),
+        ("e1", 2024): ("D1", 2024, 1, "D2"),
+        ("e2", 2020): ("A,B", 2020, 1, None),
+        ("e2", 2021): ("A", 2021, 1, "A,B"),
+        ("e2", 2022): ("", 2022, 1, "A"),
+    }
