@@ -7,10 +7,13 @@ against the Spark jobs.
 
 from __future__ import annotations
 
+from pyspark.sql.types import StringType
+
 from leavewise.plans.equivalent_sql import (
     ADMIN, EXTRACT_CTE, PRIOR_CTE, SABBATICAL_CTE, SPELLS_CTE, TT, YEAR, _clean, _label, _proper,
     lookups_cte, roster_cte,
 )
+from leavewise.schemas import SOURCE_SCHEMAS
 
 _FINAL = "WITH " + roster_cte(YEAR)
 
@@ -310,3 +313,35 @@ SELECT coalesce(sa.eid, sb.eid) AS eid,
        coalesce(sa.s, '') AS previous_ay, coalesce(sb.s, '') AS current_ay
 FROM sa FULL OUTER JOIN sb ON sa.eid = sb.eid
 WHERE sa.eid IS NULL OR sb.eid IS NULL OR sa.s <> sb.s"""
+
+
+def _rows_and_distinct(name: str) -> str:
+    return (f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows")
+
+
+# Rows, distinct rows (nulls equal) and repeats of every source table.
+DUPLICATE_SOURCE_ROWS_SQL = "SELECT *, rows - distinct_rows AS repeated_rows FROM (\n" + "\nUNION ALL\n".join(
+    _rows_and_distinct(name) for name in SOURCE_SCHEMAS) + ")"
+
+
+def _column_profile(name: str, column: str, text: bool) -> str:
+    blank = f"count(*) FILTER (WHERE regexp_full_match({column}, '\\s*'))" if text else "0"
+    return (f"SELECT '{name}' AS table_name, '{column}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({column}) AS nulls, {blank} AS empty_text FROM {name}")
+
+
+# Row count, nulls and blank text of every column of every source table.
+SOURCE_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    _column_profile(name, f.name, isinstance(f.dataType, StringType))
+    for name, schema in SOURCE_SCHEMAS.items() for f in schema.fields)
+
+# Monthly event counts by kind; rows loaded a year or more after their month ends are dropped.
+EVENT_MONTH_WINDOWS_SQL = """
+WITH e AS (
+    SELECT CAST(date_trunc('month', event_begin_date) AS TIMESTAMP) AS window_start, event_desc, row_loaded_at
+    FROM career_events WHERE event_begin_date IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 MONTH AS window_end, event_desc,
+       count(*) FILTER (WHERE row_loaded_at < window_start + INTERVAL 1 MONTH + INTERVAL 365 DAY) AS events,
+       count(*) FILTER (WHERE row_loaded_at >= window_start + INTERVAL 1 MONTH + INTERVAL 365 DAY) AS dropped
+FROM e GROUP BY window_start, event_desc"""
