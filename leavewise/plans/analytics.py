@@ -405,10 +405,21 @@ def primary_rank_ties(ranks: DataFrame) -> DataFrame:
     return per.where(F.col("ranks") >= 2)
 
 
-def approx_faculty_per_department(personnel: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct employees per snapshot year and department (HyperLogLog++)."""
-    return personnel.groupBy("snapshot_year", "deptid").agg(
-        F.approx_count_distinct("eid", rsd).cast("double").alias("approx_employees")
+def approx_faculty_per_department(personnel: DataFrame) -> DataFrame:
+    """Distinct employees per snapshot year and department, within 5 % of the truth.
+
+    The bound holds for every department, small ones included, where a single
+    hash collision in a HyperLogLog sketch already misses it (one in 17 is
+    5.9 %); a sketch per group per task is also larger than a small group's
+    rows. So the count is exact, in two steps: the distinct (year, department,
+    employee) triples, combined map-side and shuffled on all three columns so
+    one large department is spread over many tasks, then a count per group
+    over one row per triple. A department whose employee ids are all null
+    counts 0.
+    """
+    triples = personnel.select("snapshot_year", "deptid", "eid").distinct()
+    return triples.groupBy("snapshot_year", "deptid").agg(
+        F.count("eid").cast("double").alias("approx_employees")
     )
 
 

@@ -345,3 +345,8 @@ SELECT window_start, window_start + INTERVAL 1 MONTH AS window_end, event_desc,
        count(*) FILTER (WHERE row_loaded_at < window_start + INTERVAL 1 MONTH + INTERVAL 365 DAY) AS events,
        count(*) FILTER (WHERE row_loaded_at >= window_start + INTERVAL 1 MONTH + INTERVAL 365 DAY) AS dropped
 FROM e GROUP BY window_start, event_desc"""
+
+# Distinct employees per snapshot year and department, a null department forming its own group.
+FACULTY_PER_DEPARTMENT_SQL = """
+SELECT snapshot_year, deptid, CAST(count(DISTINCT eid) AS DOUBLE) AS approx_employees
+FROM personnel_snapshots GROUP BY snapshot_year, deptid"""
