@@ -68,3 +68,11 @@ def test_department_history_stays(spark):
         ("e2", 2021): ("A", 2021, 1, "A,B"),
         ("e2", 2022): ("", 2022, 1, "A"),
     }
+
+
+def test_department_history_shuffles_twice(spark):
+    # One shuffle builds the per-year sets, one feeds the window; the window
+    # reads one row per employee and year, never the raw snapshot rows.
+    plan = _plan(queries.department_history(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+    assert "SinglePartition" not in plan
