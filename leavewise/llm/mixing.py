@@ -25,6 +25,7 @@ LABELLED_ROWS = 20_000
 FEATURES = 1 << 12
 # A text counts as this many words of evidence, so that long texts keep soft posteriors.
 EVIDENCE_WORDS = 4.0
+# Descent ends after this many steps, or once no domain's total moves by this share.
 STEPS = 25
 TOLERANCE = 1e-3
 
@@ -100,11 +101,11 @@ def fit_rates(docs: DataFrame, domains: list[str], weights: dict[str, float], le
         # Residuals relative to each domain's own tokens, so that small domains
         # converge as fast as large ones.
         residual = [(n - t) / m if m else 0.0 for n, t, m in zip(now, target, mass)]
-        if max(map(abs, residual), default=0.0) < TOLERANCE:
-            break
         slope = sum((F.col("posteriors")[k] * r for k, r in enumerate(residual)), F.lit(0.0))
         rated = rated.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") - slope))
-        now = totals(rated)
+        before, now = now, totals(rated)
+        if all(abs(n - b) <= TOLERANCE * m for n, b, m in zip(now, before, mass)):
+            break
     return rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0))
 
 
