@@ -56,3 +56,15 @@ def total_bucket(rate: ColumnLike) -> Column:
     start = F.when(r.isNull() | (r <= F.lit(SPELL_HALF_OPEN)), F.lit(0.0))
     chain = _bucket_chain(r, TOTAL_HALF_OPEN, start)
     return chain.otherwise(F.floor(F.lit(2.0) * F.round(r, 1)) / F.lit(2.0)).cast("double")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def total_days(days: Column | str) -> Column:
+    """Sum of fractional days, added up in whole microseconds.
+
+    Sums of doubles depend on the order of the rows; this one does not.
+    """
+    micros = F.round((F.col(days) if isinstance(days, str) else days) * F.lit(float(MICROS_PER_DAY)))
+    return F.sum(micros.cast("decimal(20,0)")).cast("double") / F.lit(float(MICROS_PER_DAY))

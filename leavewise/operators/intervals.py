@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions.calendar import micros_since_epoch
+from leavewise.functions.measures import MICROS_PER_DAY, total_days
 from leavewise.operators.ordering import running_totals
 from leavewise.policy import DEFAULT_POLICY, Policy
 
-MICROS_PER_DAY = 86_400_000_000
 _EXACT = "decimal(38,0)"
 
 
@@ -95,7 +95,7 @@ def merged_days(spells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     """Per employee: closed spells, their summed days, and the days of their union."""
     closed = _dated(spells).where(~F.col("expire_year").eqNullSafe(F.lit(policy.open_year)))
     raw = closed.groupBy("eid").agg(
-        F.count(F.lit(1)).alias("spells"), F.sum("duration_days").alias("raw_days"))
+        F.count(F.lit(1)).alias("spells"), total_days("duration_days").alias("raw_days"))
     spans = closed.select("eid", _micros("job_effective_date").alias("s"),
                           _micros("job_expiration_date").alias("e")).where(F.col("s") < F.col("e"))
     # Ends sort before starts at equal times, so touching spells stay separate

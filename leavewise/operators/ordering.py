@@ -9,10 +9,10 @@ keep the work spread out:
 * :func:`first_per_key` and :func:`last_per_key` are aggregations of a
   comparable struct, so Spark combines them map-side before the shuffle and a
   hot key costs no more than any other.
-* :func:`number_rows` collapses identical rows first (a group of copies becomes
-  one row with a count), splits very large keys into ordered blocks at
-  approximate quantiles of the leading sort column, numbers each block with a
-  window, and adds the sizes of the earlier blocks.
+* :func:`running_totals` works within (key, month) and adds the totals of the
+  key's earlier months, so a large key is shared out by time, at every size alike.
+* :func:`number_rows` collapses identical rows first: a group of copies becomes one
+  row with a count and is expanded again at the end.
 """
 
 from __future__ import annotations
@@ -25,15 +25,10 @@ from pyspark.sql import functions as F
 from leavewise.operators.relational import null_safe_join
 
 
-# Keys with more rows than this are split into blocks before numbering.
-HOT_KEY_ROWS = 250_000
-# At most this many hot keys are split; the size bound of the broadcast block
-# boundaries. Further large keys are numbered unsplit, which is still exact.
-MAX_HOT_KEYS = 1_000
-# Blocks per hot key.
-BLOCKS_PER_HOT_KEY = 64
-# Groups of identical rows larger than this are expanded in several tasks.
-COPY_CHUNK_ROWS = 1_000_000
+# Rows of a key are ordered together within spans of this many microseconds.
+SPAN_MICROS = 30 * 86_400_000_000
+# Copies of one row are written out this many at a time.
+COPIES_AT_ONCE = 10_000
 
 
 def ordered_struct(order: Sequence[str], payload: Sequence[str]) -> Column:
@@ -91,148 +86,56 @@ def _nulls_last(order: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order]
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame | None:
-    """Keys holding more than ``hot_key_rows`` rows, as a small DataFrame, or None.
-
-    Runs one aggregation over the key columns only (map-side combined) and
-    brings back at most ``MAX_HOT_KEYS`` keys, the largest first; this bounds
-    every later broadcast of the result. Like the sampling pass of a range
-    partitioner, it is a cheap job run while the plan is built.
-    """
-    found = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > F.lit(hot_key_rows))
-             .orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS)
-             .select(*keys).collect())
-    if not found:
-        return None
-    schema = df.select(*keys).schema
-    return df.sparkSession.createDataFrame(found, schema)
-
-
-def _with_blocks(df: DataFrame, keys: Sequence[str], leading: Column, blocks: int) -> DataFrame:
-    """Adds ``_block``: rows of each key cut into ordered blocks at quantiles of ``leading``.
-
-    ``df`` holds only rows of hot keys. Block boundaries are approximate
-    quantiles per key (nulls of ``leading`` form a last block); they travel as
-    one scalar subquery, at most ``MAX_HOT_KEYS`` entries, so no join is needed.
-    """
-    key = F.struct(*[F.col(k) for k in keys])
-    fractions = [i / blocks for i in range(1, blocks)]
-    cuts = (df.groupBy(*keys)
-            .agg(F.percentile_approx(leading, fractions, 10_000).alias("_cuts"))
-            .select(F.map_from_entries(F.collect_list(F.struct(F.struct(*keys), "_cuts"))))
-            .scalar())
-    df = df.withColumns({"_cuts": F.try_element_at(cuts, key), "_lead": leading})
-    block = (F.when(F.col("_lead").isNull(), F.lit(blocks))
-             .otherwise(F.size(F.filter(F.coalesce("_cuts", F.array()), lambda c: c < F.col("_lead")))))
-    return df.withColumn("_block", block.cast("int")).drop("_cuts", "_lead")
-
-
 def _full_order(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     # Every column takes part in the order, so distinct rows never tie and a
     # recomputed partition is numbered the same way.
     return list(order) + [c for c in df.columns if c not in order and c not in keys]
 
 
-def _cumulative(df: DataFrame, part: Sequence[str], order: Sequence[str],
-                totals: dict[str, str]) -> DataFrame:
-    w = Window.partitionBy(*part).orderBy(*_nulls_last(order)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return df.withColumns({name: F.sum(src).over(w) for name, src in totals.items()})
-
-
-def _blocked_cumulative(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        totals: dict[str, str], leading: Column, blocks: int) -> DataFrame:
-    """Running sums over hot keys, block by block, plus the totals of earlier blocks."""
-    df = _with_blocks(df, keys, leading, blocks)
-    part = [*keys, "_block"]
-    out = _cumulative(df, part, order, totals)
-    sizes = df.groupBy(*part).agg(*[F.sum(src).alias(f"_s_{name}") for name, src in totals.items()])
-    prior = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = sizes.select(
-        F.struct(*[F.col(k) for k in part]).alias("_bk"),
-        F.struct(*[F.sum(f"_s_{name}").over(prior).alias(name) for name in totals]).alias("_c"),
-    )
-    carry = carried.select(F.map_from_entries(F.collect_list(F.struct("_bk", "_c")))).scalar()
-    out = out.withColumn("_carry", F.try_element_at(carry, F.struct(*[F.col(k) for k in part])))
-    out = out.withColumns({
-        name: F.col(name) + F.coalesce(F.col("_carry").getField(name), F.lit(0)) for name in totals
-    })
-    return out.drop("_block", "_carry")
-
-
 def running_totals(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     totals: dict[str, str],
-    leading: Column | None = None,
-    *,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    blocks: int = BLOCKS_PER_HOT_KEY,
+    leading: Column,
 ) -> DataFrame:
     """Adds running sums per key: ``totals`` maps a new column to the column it sums.
 
     Rows are taken in ``order`` ascending with nulls last, then by all other
-    columns; each sum includes the current row. With ``leading`` (a number that
-    grows with the first sort column), keys holding more than ``hot_key_rows``
-    rows are found first; their rows are summed in ordered blocks in parallel
-    and each block adds the totals of the blocks before it, so a hot key is not
-    left to one task. Other keys use one plain window.
+    columns; each sum includes the current row. ``leading`` is the first sort
+    column in microseconds. Sums run within each month or so of a key, and the
+    totals of the key's earlier months are added by a join. Null keys form one group.
     """
-    order = _full_order(df, keys, order)
-    hot = hot_keys(df, keys, hot_key_rows) if leading is not None else None
-    if hot is None:
-        return _cumulative(df, keys, order, totals)
-    cold = null_safe_join(df, F.broadcast(hot), keys, "left_anti")
-    heavy = null_safe_join(df, F.broadcast(hot), keys, "left_semi")
-    return _cumulative(cold, keys, order, totals).unionByName(
-        _blocked_cumulative(heavy, keys, order, totals, leading, blocks)
+    part = [*keys, "_span"]
+    spans = df.withColumn("_span", F.floor(leading.cast("double") / F.lit(float(SPAN_MICROS))).cast("long"))
+    inside = Window.partitionBy(*part).orderBy(*_nulls_last(_full_order(df, keys, order))).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    sums = spans.withColumns({name: F.sum(src).over(inside) for name, src in totals.items()})
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_span").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    before = spans.groupBy(*part).agg(*[F.sum(src).alias(f"_of_{name}") for name, src in totals.items()]).select(
+        *part, *[F.coalesce(F.sum(f"_of_{name}").over(earlier), F.lit(0)).alias(f"_before_{name}") for name in totals]
+    )
+    joined = null_safe_join(sums, before, part, "inner")
+    added = {name: F.col(name) + F.col(f"_before_{name}") for name in totals}
+    return joined.withColumns(added).select(*df.columns, *totals)
 
 
-def number_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    name: str,
-    leading: Column | None = None,
-    *,
-    hot_key_rows: int = HOT_KEY_ROWS,
-    blocks: int = BLOCKS_PER_HOT_KEY,
-    copy_chunk_rows: int = COPY_CHUNK_ROWS,
-) -> DataFrame:
+def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, leading: Column) -> DataFrame:
     """Numbers each key's rows from 1 by ``order`` ascending, nulls last.
 
     Rows that tie on ``order`` are ordered by the remaining columns; rows equal
-    in every column are copies and take consecutive numbers. With ``leading``,
-    keys holding more than ``hot_key_rows`` rows are handled apart: their
-    copies are collapsed into one row with a count (a large group of copies is
-    never shuffled or sorted as such), the rows are numbered in ordered blocks
-    as in :func:`running_totals`, and copies are expanded again, large groups in
-    chunks spread over tasks. Null keys form one group.
+    in every column are copies and take consecutive numbers. ``leading`` is the
+    first sort column in microseconds. Null keys form one group.
     """
-    cols = df.columns
-    order = _full_order(df, keys, order)
-    hot = hot_keys(df, keys, hot_key_rows) if leading is not None else None
-    w = Window.partitionBy(*keys).orderBy(*_nulls_last(order))
-    if hot is None:
-        return df.withColumn(name, F.row_number().over(w))
-    cold = null_safe_join(df, F.broadcast(hot), keys, "left_anti")
-    heavy = null_safe_join(df, F.broadcast(hot), keys, "left_semi")
-    copies = heavy.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = _blocked_cumulative(copies, keys, order, {"_end": "_copies"}, leading, blocks)
-    start = F.col("_end") - F.col("_copies") + F.lit(1)
-    small = numbered.where(F.col("_copies") <= F.lit(copy_chunk_rows))
-    small = small.withColumn(name, F.explode(F.sequence(start, F.col("_end"))))
-    big = numbered.where(F.col("_copies") > F.lit(copy_chunk_rows))
-    chunk_starts = F.sequence(start, F.col("_end"), F.lit(copy_chunk_rows).cast("long"))
-    big = (big.withColumn("_chunk", F.explode(chunk_starts))
-           .repartition(*[F.col(k) for k in keys], F.col("_chunk"))
-           .withColumn(name, F.explode(F.sequence(
-               F.col("_chunk"),
-               F.least(F.col("_end"), F.col("_chunk") + F.lit(copy_chunk_rows - 1)))))
-           .drop("_chunk"))
-    split = small.unionByName(big).select(*cols, F.col(name).cast("int").alias(name))
-    return cold.withColumn(name, F.row_number().over(w)).unionByName(split)
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ended = running_totals(copies, keys, order, {"_end": "_copies"}, leading)
+    first = F.col("_end") - F.col("_copies") + 1
+    step = F.lit(COPIES_AT_ONCE).cast("long")
+    return (
+        ended.withColumn("_first", F.explode(F.sequence(first, F.col("_end"), step)))
+        .withColumn(name, F.explode(F.sequence(F.col("_first"), F.least(F.col("_end"), F.col("_first") + step - 1))))
+        .select(*df.columns, F.col(name).cast("int").alias(name))
+    )

@@ -49,15 +49,18 @@ def department_eligibility_counts(final: DataFrame) -> DataFrame:
 def college_rollup(final: DataFrame) -> DataFrame:
     """Faculty and faculty eligible now per college and division, with subtotals.
 
-    One ``rollup`` pass: level 0 is (college, division), level 1 a college and
-    level 2 the grand total; distinct counts are recomputed at each level.
+    Level 0 is (college, division), level 1 a college and level 2 the grand total;
+    distinct counts are recomputed at each level. The grand total is an aggregate of
+    its own, so it is there for an empty roster too.
     """
     eligible_eid = F.when(F.col("eligible_in_current_ay") == 1, F.col("eid"))
-    return final.rollup("collegedesc", "divisiondesc").agg(
-        (F.grouping("collegedesc") + F.grouping("divisiondesc")).cast("int").alias("grouping_level"),
-        F.countDistinct("eid").alias("faculty"),
-        F.countDistinct(eligible_eid).alias("eligible_now"),
-    ).select("collegedesc", "divisiondesc", "grouping_level", "faculty", "eligible_now")
+    counts = [F.countDistinct("eid").alias("faculty"), F.countDistinct(eligible_eid).alias("eligible_now")]
+    level = (F.grouping("collegedesc") + F.grouping("divisiondesc")).cast("int")
+    parts = final.rollup("collegedesc", "divisiondesc").agg(level.alias("grouping_level"), *counts)
+    overall = final.agg(*counts).select(
+        F.lit(None).cast("string").alias("collegedesc"), F.lit(None).cast("string").alias("divisiondesc"),
+        F.lit(2).alias("grouping_level"), "faculty", "eligible_now")
+    return parts.where("grouping_level < 2").select(*overall.columns).unionByName(overall)
 
 
 def eligibility_forecast(final: DataFrame) -> DataFrame:

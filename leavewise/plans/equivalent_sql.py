@@ -254,7 +254,7 @@ relevant_leave AS (
       AND s.expire_year IS DISTINCT FROM 3999
       AND (r.expire_year IS NULL OR (s.effective_year IS NOT NULL AND s.effective_year >= r.expire_year))
 ),
-leave_totals AS (SELECT eid, sum(duration_days) AS total FROM relevant_leave GROUP BY eid),
+leave_totals AS (SELECT eid, sum(CAST(round(duration_days * 86400000000.0) AS BIGINT)) / 86400000000.0 AS total FROM relevant_leave GROUP BY eid),
 leave_summary AS (
     SELECT DISTINCT r.eid, r.employee_name, t.total AS total_days_on_leave,
            CAST(round(t.total / 365, 3) AS DOUBLE) AS annual_rate,

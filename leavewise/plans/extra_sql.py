@@ -176,7 +176,7 @@ flagged AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE
             FROM ordered),
 blocks AS (SELECT eid, grp, min(s) AS bs, max(e) AS be FROM flagged GROUP BY eid, grp),
 merged AS (SELECT eid, sum(epoch_us(be) - epoch_us(bs)) / 86400000000.0 AS merged_days FROM blocks GROUP BY eid)
-SELECT c.eid, count(*) AS spells, sum(c.duration_days) AS raw_days, m.merged_days
+SELECT c.eid, count(*) AS spells, sum(CAST(round(c.duration_days * 86400000000.0) AS BIGINT)) / 86400000000.0 AS raw_days, m.merged_days
 FROM closed c JOIN merged m ON c.eid = m.eid
 GROUP BY c.eid, m.merged_days"""
 
@@ -276,7 +276,7 @@ SELECT *, CASE WHEN job_expiration_date IS NULL THEN 'NO_EXPIRATION'
                ELSE 'NO_JOB_CODE' END AS reason
 FROM job_history
 WHERE job_expiration_date IS NULL OR job_expiration_date < job_effective_date
-   OR job_jb_code IS NULL OR trim(job_jb_code) = ''"""
+   OR job_jb_code IS NULL OR regexp_full_match(job_jb_code, '\\s*')"""
 
 CAREER_EVENTS_QUARANTINE_SQL = """
 SELECT *, CASE WHEN fis_id IS NULL THEN 'NO_FACULTY_ID'

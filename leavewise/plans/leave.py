@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leavewise.functions.calendar import (
     ay_fall, ay_label, fractional_days, micros_since_epoch, semester,
 )
-from leavewise.functions.measures import annual_rate, spell_bucket, total_bucket
+from leavewise.functions.measures import annual_rate, spell_bucket, total_bucket, total_days
 from leavewise.functions.missing import at_least, differs, flag_equals
 from leavewise.functions.text import normalize_text
 from leavewise.operators.ordering import number_rows
@@ -96,7 +96,7 @@ def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     # One aggregation per employee: the total and the set of its names (a
     # struct keeps a missing name as a member), then one row per name.
     per = relevant.groupBy("eid").agg(
-        F.sum("duration_days").alias("total_days_on_leave"),
+        total_days("duration_days").alias("total_days_on_leave"),
         F.collect_set(F.struct("employee_name")).alias("_names"),
     )
     summary = per.select("eid", F.explode("_names.employee_name").alias("employee_name"),

@@ -106,7 +106,7 @@ def job_history_checks(job_history: DataFrame) -> DataFrame:
     """Every job-history row with the first failing check, or a null reason."""
     reason = (F.when(F.col("job_expiration_date").isNull(), F.lit("NO_EXPIRATION"))
               .when(F.col("job_expiration_date") < F.col("job_effective_date"), F.lit("END_BEFORE_START"))
-              .when(F.col("job_jb_code").isNull() | (F.trim("job_jb_code") == F.lit("")),
+              .when(F.col("job_jb_code").isNull() | F.col("job_jb_code").rlike(r"^\s*$"),
                     F.lit("NO_JOB_CODE")))
     return job_history.withColumn("reason", reason)
 

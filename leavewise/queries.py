@@ -9,6 +9,7 @@ in :mod:`leavewise.plans.report` that publish files.
 from __future__ import annotations
 
 import os
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,8 +161,8 @@ def roster_year_diff(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -
     return analytics.roster_year_diff(previous, current)
 
 
-def review_sample_by_college(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.review_sample_by_college(final_roster(spark, root, year))
+def review_sample_by_college(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 20) -> DataFrame:
+    return analytics.review_sample_by_college(final_roster(spark, root, year), k)
 
 
 def excluded_from_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -360,28 +361,30 @@ def roster_history_upsert(spark: SparkSession, root: str, history_root: str | No
 
 # --- streams and incremental maintenance ------------------------------------------------
 
-def _state(spark: SparkSession, name: str, state_root: str | None) -> str:
-    return state_root or os.path.join(work_folder(spark), "streams", name)
+def _state(spark: SparkSession, name: str, root: str, state_root: str | None) -> str:
+    """Folder of a job's state: its own for every source folder."""
+    source = f"{crc32(root.rstrip('/').encode()):08x}"
+    return state_root or os.path.join(work_folder(spark), "streams", source, name)
 
 
 def leave_spells_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    return maintain.maintain_leave_spells(spark, root, _state(spark, "leave_spells", state_root))
+    return maintain.maintain_leave_spells(spark, root, _state(spark, "leave_spells", root, state_root))
 
 
 def eligibility_extract_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     return maintain.maintain_eligibility_extract(
-        spark, root, _state(spark, "eligibility_extract", state_root))
+        spark, root, _state(spark, "eligibility_extract", root, state_root))
 
 
 def job_history_dedup_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    return maintain.deduplicate_job_history(spark, root, _state(spark, "job_history_dedup", state_root))
+    return maintain.deduplicate_job_history(spark, root, _state(spark, "job_history_dedup", root, state_root))
 
 
 def event_month_windows(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
-    return maintain.event_month_windows(spark, root, _state(spark, "event_month_windows", state_root))
+    return maintain.event_month_windows(spark, root, _state(spark, "event_month_windows", root, state_root))
 
 
 def leave_summary_incremental_merge(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                                     state_root: str | None = None) -> DataFrame:
     return incremental.incremental_leave_summary(
-        Sources(spark, root), _state(spark, "leave_summary_merge", state_root), _policy(year))
+        Sources(spark, root), _state(spark, f"leave_summary_merge_{year}", root, state_root), _policy(year))

@@ -5,7 +5,8 @@ header row, the way an analyst exports query results. They are read back with
 their declared schemas, never inferred: the header must match the schema
 (``enforceSchema=false``), timestamps keep their microseconds, the open year
 3999 survives, and a malformed line fails the read instead of turning into
-nulls.
+nulls. A null is written as ``\\N`` and an empty text as two quotes; a field left bare
+is read as null. White space and line breaks inside a text survive.
 
 Report tables are Parquet folders partitioned by ``report_year``. Writing a
 year uses dynamic partition overwrite: the new files are staged and only that
@@ -28,9 +29,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -49,6 +51,7 @@ def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None =
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a CSV extract with a declared schema; a mismatching header is an error."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+            .option("emptyValue", "").option("multiLine", "true")
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
 
 

@@ -17,22 +17,24 @@ from pyspark.sql import functions as F
 from leavewise.schemas import SOURCE_SCHEMAS
 
 
-def table_path(root: str, name: str) -> str:
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder`` or None, as the store that Spark reads has it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(target):
+        return None
+    return "file" if store.getFileStatus(target).isFile() else "folder"
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of source table ``name`` under ``root``: a ``.parquet`` file or folder."""
     single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+    return single if path_kind(spark, single) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Reads one source table with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def read_snapshot(spark: SparkSession, root: str, name: str, year: int) -> DataFrame:
-    """Reads the rows of one snapshot year of a yearly snapshot table."""
-    return read_table(spark, root, name).where(F.col("snapshot_year") == F.lit(year))
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(spark, root, name))
 
 
 @dataclass(frozen=True)

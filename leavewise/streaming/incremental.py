@@ -19,7 +19,7 @@ from leavewise.functions.calendar import micros_since_epoch
 from leavewise.plans import eligibility, leave, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
 from leavewise.schemas import LEAVE_SUMMARY_COLUMNS, _schema
-from leavewise.sources.tables import Sources
+from leavewise.sources.tables import Sources, path_kind
 
 
 def load_cutoffs(job_history: DataFrame, loads: int) -> list[str]:
@@ -57,17 +57,17 @@ def incremental_leave_summary(sources: Sources, state_root: str, policy: Policy
     history = sources.job_history
     cutoffs = load_cutoffs(history, loads)
 
-    done: set[int] = set()
-    if os.path.isdir(progress):
-        done = {r[0] for r in spark.read.parquet(progress).select("load").collect()}
+    # The latest load time applied; rows loaded later are still to come.
+    applied = None
+    if path_kind(spark, progress):
+        applied = spark.read.parquet(progress).agg(F.max(F.col("cutoff").cast("timestamp_ntz")).cast("string")).first()[0]
 
     active = roster.active_roster(eligibility.eligibility_extract_of(sources, policy), sources, policy)
     active = active.checkpoint()
-    previous = None
-    for number, cutoff in enumerate(cutoffs):
+    previous = None if applied is None else F.lit(applied).cast("timestamp_ntz")
+    for cutoff in cutoffs:
         upper = F.lit(cutoff).cast("timestamp_ntz")
-        if number in done:
-            previous = upper
+        if applied is not None and cutoff <= applied:
             continue
         in_load = F.col("row_loaded_at") <= upper
         if previous is not None:
@@ -79,7 +79,7 @@ def incremental_leave_summary(sources: Sources, state_root: str, policy: Policy
         relevant = leave.relevant_leave(spells, active, sources.hr_personal, policy)
         fresh = leave.leave_summary(relevant, policy).withColumn("_bucket", _bucket("eid", buckets))
         buckets_hit = touched.select(_bucket("eid", buckets).alias("_bucket")).distinct()
-        if os.path.isdir(stored):
+        if path_kind(spark, stored):
             kept = (spark.read.schema(STORED).parquet(stored).join(buckets_hit, "_bucket", "left_semi")
                     .join(touched, "eid", "left_anti"))
             merged = kept.select(*LEAVE_SUMMARY_COLUMNS, "_bucket").unionByName(fresh)
@@ -93,11 +93,11 @@ def incremental_leave_summary(sources: Sources, state_root: str, policy: Policy
          .partitionBy("_bucket").parquet(stored))
         for b in hit:
             folder = os.path.join(stored, f"_bucket={b}")
-            if b not in present and os.path.isdir(folder):
+            if b not in present and path_kind(spark, folder):
                 merged.limit(0).drop("_bucket").write.mode("overwrite").parquet(folder)
-        spark.createDataFrame([(number, cutoff)], "load int, cutoff string").write.mode(
+        spark.createDataFrame([(cutoff,)], "cutoff string").write.mode(
             "append").parquet(progress)
         previous = upper
-    if not os.path.isdir(stored):
+    if not path_kind(spark, stored):
         return spark.createDataFrame([], STORED).select(*LEAVE_SUMMARY_COLUMNS)
     return spark.read.schema(STORED).parquet(stored).select(*LEAVE_SUMMARY_COLUMNS)

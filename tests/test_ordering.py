@@ -1,4 +1,4 @@
-"""Per-key numbering and running totals, including the split path for hot keys."""
+"""Per-key numbering and running totals, spread over the months of a key."""
 
 from __future__ import annotations
 
@@ -30,19 +30,17 @@ def _expected(df):
     return df.withColumn("n", F.row_number().over(w))
 
 
-def test_split_numbering_matches_plain_window(spark):
+def test_numbering_matches_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, d timestamp_ntz, p string")
-    split = number_rows(df, ["k"], ["d", "p"], "n", micros_since_epoch("d"),
-                        hot_key_rows=50, blocks=5, copy_chunk_rows=8)
+    split = number_rows(df, ["k"], ["d", "p"], "n", micros_since_epoch("d"))
     assert sorted(map(tuple, split.collect()), key=str) == sorted(
         map(tuple, _expected(df).collect()), key=str)
 
 
-def test_running_totals_split_matches_plain(spark):
+def test_running_totals_match_plain_window(spark):
     df = spark.createDataFrame(_rows(), "k string, d timestamp_ntz, p string").withColumn("v", F.lit(1))
-    plain = running_totals(df, ["k"], ["d", "p"], {"c": "v"})
-    split = running_totals(df, ["k"], ["d", "p"], {"c": "v"}, micros_since_epoch("d"),
-                           hot_key_rows=50, blocks=6)
+    plain = _expected(df).withColumnRenamed("n", "c")
+    split = running_totals(df, ["k"], ["d", "p"], {"c": "v"}, micros_since_epoch("d"))
     def key(r):
         return (str(r["k"]), str(r["d"]), r["p"], r["c"])
 
