@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -26,11 +27,12 @@ from tokenizers import Tokenizer
 
 END_ID = 2
 # A segment is closed once it has this many ids; longer documents fill one alone.
-SEGMENT_IDS = 4_000_000
+SEGMENT_IDS = 2_000_000
 # One of this many high bits' positions is kept for select.
 SELECT_STEP = 64
 # Words remembered by one worker; then it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
+TEXTS_AT_ONCE = 256
 
 SEGMENT_SCHEMA = (
     "part int, segment int, n_docs long, n_ids long, id_bytes int, doc_ids binary, null_ids binary, ids binary, "
@@ -96,18 +98,20 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.lower = {c: c + 32 for c in range(65, 91)}
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places: dict[bytes, int] = {}
         self.ends, self.ids, self.n_ids = np.zeros(1, np.int64), np.empty(0, np.uint32), 0
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.fromiter((w for w in encoded.word_ids), np.int64, len(encoded.ids))
-        ends = self.n_ids + np.cumsum(np.bincount(owners, minlength=len(words)))
+    def _learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        # Joined text is faster; it numbers words rightly if each is letters only.
+        encoded = self.tokenizer.encode(" ".join(texts), add_special_tokens=False) if "".join(texts).isalpha() else None
+        if encoded is None or encoded.word_ids[-1] != len(words) - 1:
+            encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        ends = self.n_ids + np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words)))
         first = len(self.places)
         self.places.update(zip(words, range(first, first + len(words))))
         while len(self.ends) <= first + len(words):
@@ -118,22 +122,25 @@ class WordEncoder:
         self.ids[self.n_ids : ends[-1]] = encoded.ids
         self.n_ids = int(ends[-1])
 
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of one text, without special tokens."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = text.translate(self.lower).split() if not text.isascii() else text.lower().split()
-        places = list(map(self.places.get, words))
-        if None in places:
-            if len(self.places) > CACHED_WORDS:
-                self._clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.places]
-            for i in range(0, len(new), 10_000):
-                self._learn(new[i : i + 10_000])
-            places = list(map(self.places.__getitem__, words))
-        if not places:
-            return np.empty(0, np.uint32)
-        at = np.array(places)
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Ids of each text in UTF-8, without special tokens."""
+        # lower() and split() of bytes know ASCII only, which changes no id.
+        special = {i for i, text in enumerate(texts) if any(s in text for s in self.special)}
+        split = [[] if i in special else text.lower().split() for i, text in enumerate(texts)]
+        if len(self.places) > CACHED_WORDS:
+            self._clear()
+        new = set(chain.from_iterable(split)).difference(self.places)
+        plain = [w for w in new if w.decode().isalpha()]
+        for some in (plain, list(new.difference(plain))):
+            for i in range(0, len(some), 1_000):
+                self._learn(some[i : i + 1_000])
+        return [
+            np.array(self.tokenizer.encode(texts[i].decode(), add_special_tokens=False).ids, np.uint32) if i in special else self._ids(words)
+            for i, words in enumerate(split)
+        ]
+
+    def _ids(self, words: list[bytes]) -> np.ndarray:
+        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         begins, lengths = self.ends[at], self.ends[at + 1] - self.ends[at]
         skipped = np.repeat(begins - np.cumsum(lengths) + lengths, lengths)
         return self.ids[skipped + np.arange(len(skipped))]
@@ -173,13 +180,16 @@ def write_token_table(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         ids, arrays = [], []
         close = lambda: pa.RecordBatch.from_pylist([_segment(part, number, ids, arrays, id_bytes)], schema)
         for batch in batches:
-            for doc_id, body in zip(batch.column(0), batch.column(1)):
-                ids.append(doc_id.as_py())
-                arrays.append(np.append(encoder.encode(body.as_py() or ""), np.uint32(end_id)).astype(f"<u{id_bytes}"))
-                held += len(arrays[-1])
-                if held >= SEGMENT_IDS:
-                    yield close()
-                    ids, arrays, number, held = [], [], number + 1, 0
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(start, TEXTS_AT_ONCE)
+                found = encoder.encode([body or b"" for body in some.column(1).cast(pa.binary()).to_pylist()])
+                for doc_id, own in zip(some.column(0).to_pylist(), found):
+                    ids.append(doc_id)
+                    arrays.append(np.append(own, np.uint32(end_id)).astype(f"<u{id_bytes}"))
+                    held += len(own) + 1
+                    if held >= SEGMENT_IDS:
+                        yield close()
+                        ids, arrays, number, held = [], [], number + 1, 0
         if arrays:
             yield close()
 
