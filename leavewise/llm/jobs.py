@@ -52,7 +52,8 @@ def document_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each crawled page's URL is allowed or blocked, and by which rule."""
-    rules = spark.createDataFrame(list(URL_RULES.items()), "rule string, verdict string")
+    listed = F.create_map(*(F.lit(part) for rule in URL_RULES.items() for part in rule))
+    rules = spark.range(1).select(F.explode(listed).alias("rule", "verdict"))
     return judge_urls(read(spark, root, "pages"), rules)
 
 
