@@ -32,20 +32,22 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds the statistics of the whole text in ``text``; a null text counts as empty."""
     body = F.coalesce(F.col(text), F.lit(""))
     n = F.greatest(F.length(body), F.lit(1))
-    split = F.split(body, r"\s+")
     count = lambda pattern: F.regexp_count(body, F.lit(pattern))
-    return (
-        docs.withColumn("_words", split)
-        .withColumn("log_length", F.log1p(F.length(body)))
-        .withColumn("upper_share", count(r"\p{Lu}") / n)
-        .withColumn("mark_share", count(r"[^\p{L}\p{N}\s.,]") / n)
-        .withColumn("digit_share", count("[0-9]") / n)
-        .withColumn("word_length", n / F.size("_words"))
-        .withColumn("distinct_share", F.size(F.array_distinct("_words")) / F.sqrt(F.size("_words")))
-        .withColumn("repeat_share", F.size(F.filter("_words", lambda w, i: (i > 0) & (w == F.get("_words", i - 1)))) / F.size("_words"))
-        .withColumn("line_length", n / (count("\n") + 1))
-        .drop("_words")
+    words = F.col("_words")
+    statistics = (
+        F.log1p(F.length(body)),
+        count(r"\p{Lu}") / n,
+        count(r"[^\p{L}\p{N}\s.,]") / n,
+        count("[0-9]") / n,
+        n / F.size(words),
+        F.size(F.array_distinct(words)) / F.sqrt(F.size(words)),
+        F.size(F.filter(words, lambda w, i: (i > 0) & (w == F.get(words, i - 1)))) / F.size(words),
+        n / (count("\n") + 1),
     )
+    # Generated as one row for each document: Spark moves a filter on a score below
+    # plain columns, and would then work out the statistics anew for every rule.
+    row = F.array(F.struct(*(c.alias(name) for c, name in zip(statistics, STATISTICS, strict=True))))
+    return docs.withColumn("_words", F.split(body, r"\s+")).select(*(F.col(f"`{c}`") for c in docs.columns if c not in STATISTICS), F.inline(row))
 
 
 # A rule is a tuple of bounds: (statistic, is it an upper bound, value).
