@@ -342,8 +342,8 @@ def report_rerun_after_stop(spark: SparkSession, root: str, year: int = DEFAULT_
                             out_root: str | None = None) -> DataFrame:
     """Runs the yearly report into a folder that may hold a stopped earlier run.
 
-    Each table's year is replaced whole, so whatever a stopped run left behind
-    is superseded; the stored final roster is returned.
+    What a stopped run left behind was never published; this run's tables replace
+    the year's earlier ones together, and the stored final roster is returned.
     """
     out = out_root or os.path.join(work_folder(spark), "report")
     report.annual_report(Sources(spark, root), out, _policy(year))

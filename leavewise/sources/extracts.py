@@ -8,17 +8,20 @@ their declared schemas, never inferred: the header must match the schema
 nulls. A null is written as ``\\N`` and an empty text as two quotes; a field left bare
 is read as null. White space and line breaks inside a text survive.
 
-Report tables are Parquet folders partitioned by ``report_year``. Writing a
-year uses dynamic partition overwrite: the new files are staged and only that
-year's folder is swapped in at commit, so a stopped run leaves the year's
-previous output (or none) in place, a rerun replaces it whole, and other years
-are never touched.
+Report tables are Parquet folders, written by a *run* into a new folder of its own.
+Nobody reads them until the run is finished, which adds one small file to the list of
+finished runs; from then on its tables are the published ones of its years, all at
+once. A stopped run changes nothing that readers see, a rerun replaces the year
+whole, even by an empty table, and other years stay as they are.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+FINISHED_RUNS = "name string, report_year int, run string, finished_at long"
+
 _CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -37,7 +42,7 @@ _CSV_OPTIONS = {
 
 
 def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
-    """Writes ``df`` as a CSV folder with a header row, replacing earlier output.
+    """Writes ``df`` as a CSV folder with a header row; ``path`` must be new.
 
     With ``order`` the rows are sorted globally first (a range-partitioned
     sort, so part files follow one another in order); sorting happens only
@@ -45,7 +50,7 @@ def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None =
     """
     if order:
         df = df.orderBy(*order)
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -55,25 +60,47 @@ def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> Data
             .option("enforceSchema", "false").option("mode", "FAILFAST").csv(path))
 
 
-def publish_years(df: DataFrame, root: str, name: str) -> None:
-    """Replaces, in report table ``name``, every year present in ``df.report_year``."""
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_year")
-     .parquet(os.path.join(root, name)))
+def new_run() -> str:
+    """Name of a new run, which no other run has."""
+    return uuid.uuid4().hex
+
+
+def _run_table(root: str, run: str, name: str) -> str:
+    return os.path.join(root, "runs", run, name)
+
+
+def store_table(df: DataFrame, root: str, run: str, name: str) -> DataFrame:
+    """Writes table ``name`` of a run, with its column ``report_year``, and reads it back."""
+    path = _run_table(root, run, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def publish_year(df: DataFrame, root: str, name: str, year: int) -> None:
-    """Replaces year ``year`` of report table ``name`` under ``root``."""
-    publish_years(df.withColumn("report_year", F.lit(year)), root, name)
+def finish_run(spark: SparkSession, root: str, run: str, names: Sequence[str], years: Sequence[int]) -> None:
+    """Makes tables ``names`` of a run the published ones of ``years``, all at once."""
+    now = time.time_ns()
+    rows = [(name, year, run, now) for name in names for year in years]
+    finished = spark.createDataFrame(rows, FINISHED_RUNS).coalesce(1)
+    finished.write.mode("append").parquet(os.path.join(root, "finished"))
 
 
 def read_published(spark: SparkSession, root: str, name: str, year: int | None = None) -> DataFrame:
     """Reads report table ``name``; with ``year``, only that year, without the year column."""
-    df = spark.read.parquet(os.path.join(root, name))
-    if year is None:
-        return df
-    return df.where(F.col("report_year") == F.lit(year)).drop("report_year")
+    finished = spark.read.schema(FINISHED_RUNS).parquet(os.path.join(root, "finished"))
+    wanted = F.col("name") == name
+    if year is not None:
+        wanted = wanted & (F.col("report_year") == year)
+    latest = finished.where(wanted).groupBy("report_year").agg(F.max_by("run", "finished_at").alias("run"))
+    # One row for each year.
+    years_of: dict[str, list[int]] = {}
+    for row in latest.collect():
+        years_of.setdefault(row["run"], []).append(row["report_year"])
+    if not years_of:
+        raise ValueError(f"{name} is not published" + ("" if year is None else f" for {year}"))
+    parts = [spark.read.parquet(_run_table(root, run, name)).where(F.col("report_year").isin(years))
+             for run, years in years_of.items()]
+    found = reduce(DataFrame.unionByName, parts)
+    return found if year is None else found.drop("report_year")
 
 
 def work_folder(spark: SparkSession) -> str:

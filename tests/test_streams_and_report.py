@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from leavewise import queries
 from leavewise.plans import report
+from leavewise.policy import DEFAULT_POLICY
 from leavewise.schemas import SOURCE_SCHEMAS
 from leavewise.sources.extracts import read_csv_extract, read_published, write_csv_extract
 from leavewise.sources.tables import Sources
@@ -101,6 +103,39 @@ def test_report_publishes_bundle_and_reruns_cleanly(spark, tmp_path):
                      rows_of(queries.relevant_leave(spark, root)))
 
 
+def test_a_stopped_report_changes_nothing_published(spark, tmp_path, monkeypatch):
+    out, sources = str(tmp_path / "report"), Sources(spark, data_dir("sf0.001"))
+    extracts = report.write_extracts(sources, out)
+    policy = DEFAULT_POLICY.for_year(2023)
+    report.report_from_extracts(sources, *extracts, out, DEFAULT_POLICY.for_year(2022))
+    report.report_from_extracts(sources, *extracts, out, policy)
+
+    def published() -> dict:
+        return {(name, year): rows_of(read_published(spark, out, name, year))
+                for name in report.BUNDLE for year in (2022, 2023)}
+
+    before = published()
+    assert all(before.values())
+    # No appointments in 2023: its roster and leave become empty.
+    appointments = sources.table("appointment_snapshots").where("snapshot_year != 2023")
+    emptied = sources.with_table("appointment_snapshots", appointments)
+    store = report.store_table
+    for last in ("relevant_leave", "leave_summary", "final_roster"):
+        def stop_after(df, root, run, name):
+            stored = store(df, root, run, name)
+            if name == last:
+                raise InterruptedError(name)
+            return stored
+
+        monkeypatch.setattr(report, "store_table", stop_after)
+        with pytest.raises(InterruptedError):
+            report.report_from_extracts(emptied, *extracts, out, policy)
+        assert published() == before
+    monkeypatch.setattr(report, "store_table", store)
+    assert report.report_from_extracts(emptied, *extracts, out, policy).count() == 0
+    assert published() == {key: Counter() if key[1] == 2023 else rows for key, rows in before.items()}
+
+
 def test_roster_history_merge_is_idempotent(spark, tmp_path):
     root = data_dir("sf0.001")
     sources = Sources(spark, root)
