@@ -49,7 +49,7 @@ class LanguageModel:
         for n in range(LONGEST_GRAM, 0, -1):
             known = [self.grams[g] for i in range(len(framed) - n + 1) if (g := framed[i : i + n]) in self.grams]
             if known:
-                return np.mean(known, axis=0).tolist()
+                return [sum(scores) / len(known) for scores in zip(*known)]
         return [0.0] * len(self.languages)
 
     def predict(self, text: str | None) -> tuple[str, float]:
