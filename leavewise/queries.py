@@ -2,8 +2,10 @@
 
 ``root`` is the folder holding the source tables (``<name>.parquet`` files or
 folders). Year-dependent queries take the snapshot year as ``year``.
-Every function returns a lazy DataFrame over the whole tables, except the jobs
-in :mod:`leavewise.plans.report` that publish files.
+Most functions return a lazy DataFrame over the whole tables. The two extracts are
+written as CSV folders, and relevant leave, leave summary and final roster are published
+as tables of their year; these functions return the rows as stored. Output goes to
+``out_root``, by default a folder of the source under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from leavewise.operators import intervals
 from leavewise.plans import analytics, eligibility, leave, lookups, quality, report, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
-from leavewise.sources.extracts import read_published, work_folder
+from leavewise.schemas import ELIGIBILITY_EXTRACT, LEAVE_SPELLS
+from leavewise.sources.extracts import hand_over, publish_table, read_published, work_folder
 from leavewise.sources.tables import Sources
 from leavewise.streaming import incremental, maintain
 
@@ -28,6 +31,15 @@ def _policy(year: int) -> Policy:
     return DEFAULT_POLICY.for_year(year)
 
 
+def _output(spark: SparkSession, root: str, out_root: str | None) -> str:
+    """Folder of extracts and tables: its own for every source folder."""
+    return out_root or os.path.join(work_folder(spark), "tables", _source_key(root))
+
+
+def _source_key(root: str) -> str:
+    return f"{crc32(root.rstrip('/').encode()):08x}"
+
+
 # --- eligibility extract -------------------------------------------------------
 
 def enriched_events(spark: SparkSession, root: str) -> DataFrame:
@@ -46,14 +58,24 @@ def first_appointment_eligibility(spark: SparkSession, root: str) -> DataFrame:
     return eligibility.first_appointment_eligibility(eligibility.enriched_from(Sources(spark, root)))
 
 
-def eligibility_extract(spark: SparkSession, root: str) -> DataFrame:
-    return eligibility.eligibility_extract_of(Sources(spark, root))
+def eligibility_extract(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the eligibility extract as a CSV folder, by employee id, and reads it back."""
+    order = [F.col("eid").asc_nulls_last(), F.col("fis_id").asc_nulls_last()]
+    return hand_over(eligibility.eligibility_extract_of(Sources(spark, root)),
+                     _output(spark, root, out_root), "eligibility_extract", ELIGIBILITY_EXTRACT, order)
 
 
 # --- leave ---------------------------------------------------------------------
 
-def leave_spells(spark: SparkSession, root: str) -> DataFrame:
-    return leave.leave_spells(Sources(spark, root).job_history)
+def spells_of(sources: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return leave.leave_spells(sources.job_history, policy)
+
+
+def leave_spells(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Writes the leave spells as a CSV folder, by employee and number, and reads them back."""
+    order = [F.col("eid").asc_nulls_last(), F.col("leaverecord").asc_nulls_last()]
+    return hand_over(spells_of(Sources(spark, root)),
+                     _output(spark, root, out_root), "leave_spells", LEAVE_SPELLS, order)
 
 
 # --- lookups of a snapshot year ------------------------------------------------
@@ -94,59 +116,68 @@ def active_roster_of(sources: Sources, policy: Policy) -> DataFrame:
     return roster.active_roster(extract, sources, policy)
 
 
-def relevant_leave_of(sources: Sources, policy: Policy, active: DataFrame | None = None) -> DataFrame:
-    active = active if active is not None else active_roster_of(sources, policy)
-    spells = leave.leave_spells(sources.job_history, policy)
-    return leave.relevant_leave(spells, active, sources.hr_personal, policy)
-
-
 def final_roster_of(sources: Sources, policy: Policy) -> DataFrame:
-    active = active_roster_of(sources, policy)
-    summary = leave.leave_summary(relevant_leave_of(sources, policy, active), policy)
-    return roster.final_roster(active, summary, sources, policy)
+    # The active roster feeds both the leave and the final roster, so it is built once.
+    active = active_roster_of(sources, policy).checkpoint()
+    relevant = leave.relevant_leave(spells_of(sources, policy), active, sources.hr_personal, policy)
+    return roster.final_roster(active, leave.leave_summary(relevant, policy), sources, policy)
 
 
-def active_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return active_roster_of(Sources(spark, root), _policy(year))
+def active_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                  out_root: str | None = None) -> DataFrame:
+    """Active faculty of the year, from the eligibility extract's CSV folder."""
+    return roster.active_roster(eligibility_extract(spark, root, out_root), Sources(spark, root), _policy(year))
 
 
-def relevant_leave(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return relevant_leave_of(Sources(spark, root), _policy(year))
+def relevant_leave(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                   out_root: str | None = None) -> DataFrame:
+    """Publishes the leave that counts in the year, from the leave spells' CSV folder."""
+    sources, p = Sources(spark, root), _policy(year)
+    relevant = leave.relevant_leave(leave_spells(spark, root, out_root), active_roster_of(sources, p),
+                                    sources.hr_personal, p)
+    return publish_table(relevant, _output(spark, root, out_root), "relevant_leave", year)
 
 
-def leave_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    p = _policy(year)
-    return leave.leave_summary(relevant_leave_of(Sources(spark, root), p), p)
+def leave_summary(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                  out_root: str | None = None) -> DataFrame:
+    """Publishes the total relevant leave of each person in the year."""
+    sources, p = Sources(spark, root), _policy(year)
+    relevant = leave.relevant_leave(spells_of(sources, p), active_roster_of(sources, p), sources.hr_personal, p)
+    return publish_table(leave.leave_summary(relevant, p), _output(spark, root, out_root), "leave_summary", year)
 
 
-def final_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return final_roster_of(Sources(spark, root), _policy(year))
+def final_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                 out_root: str | None = None) -> DataFrame:
+    """Publishes the final roster of the year."""
+    final = final_roster_of(Sources(spark, root), _policy(year))
+    return publish_table(final, _output(spark, root, out_root), "final_roster", year)
 
 
 def roster_duplicate_audit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Rows of employees listed more than once in the published roster."""
     return roster.roster_duplicate_audit(final_roster(spark, root, year))
 
 
 # --- roster reports ------------------------------------------------------------
 
 def overdue_faculty(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.overdue_faculty(final_roster(spark, root, year), _policy(year))
+    return analytics.overdue_faculty(final_roster_of(Sources(spark, root), _policy(year)), _policy(year))
 
 
 def eligible_applicants(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.eligible_applicants(final_roster(spark, root, year))
+    return analytics.eligible_applicants(final_roster_of(Sources(spark, root), _policy(year)))
 
 
 def department_eligibility_counts(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.department_eligibility_counts(final_roster(spark, root, year))
+    return analytics.department_eligibility_counts(final_roster_of(Sources(spark, root), _policy(year)))
 
 
 def college_rollup(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.college_rollup(final_roster(spark, root, year))
+    return analytics.college_rollup(final_roster_of(Sources(spark, root), _policy(year)))
 
 
 def eligibility_forecast(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    return analytics.eligibility_forecast(final_roster(spark, root, year))
+    return analytics.eligibility_forecast(final_roster_of(Sources(spark, root), _policy(year)))
 
 
 def roster_year_diff(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -162,7 +193,7 @@ def roster_year_diff(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -
 
 
 def review_sample_by_college(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, k: int = 20) -> DataFrame:
-    return analytics.review_sample_by_college(final_roster(spark, root, year), k)
+    return analytics.review_sample_by_college(final_roster_of(Sources(spark, root), _policy(year)), k)
 
 
 def excluded_from_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -213,43 +244,43 @@ def late_row_report(spark: SparkSession, root: str, lag_days: int = 180) -> Data
 
 
 def leave_semester_counts(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.leave_semester_counts(leave_spells(spark, root))
+    return analytics.leave_semester_counts(spells_of(Sources(spark, root)))
 
 
 def open_leave_list(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.open_leave_list(leave_spells(spark, root))
+    return analytics.open_leave_list(spells_of(Sources(spark, root)))
 
 
 def long_leave_exceptions(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.long_leave_exceptions(leave_spells(spark, root))
+    return analytics.long_leave_exceptions(spells_of(Sources(spark, root)))
 
 
 def leave_bucket_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.leave_bucket_distribution(leave_spells(spark, root))
+    return analytics.leave_bucket_distribution(spells_of(Sources(spark, root)))
 
 
 def department_leave_totals(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.department_leave_totals(leave_spells(spark, root))
+    return analytics.department_leave_totals(spells_of(Sources(spark, root)))
 
 
 def top_departments_by_leave(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.top_departments_by_leave(leave_spells(spark, root))
+    return analytics.top_departments_by_leave(spells_of(Sources(spark, root)))
 
 
 def approx_leave_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.approx_leave_duration_quantiles(leave_spells(spark, root))
+    return analytics.approx_leave_duration_quantiles(spells_of(Sources(spark, root)))
 
 
 def leave_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
-    return intervals.overlap_counts(leave_spells(spark, root))
+    return intervals.overlap_counts(spells_of(Sources(spark, root)))
 
 
 def merged_leave_days(spark: SparkSession, root: str) -> DataFrame:
-    return intervals.merged_days(leave_spells(spark, root))
+    return intervals.merged_days(spells_of(Sources(spark, root)))
 
 
 def open_leave_end_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return intervals.open_leave_end_estimate(leave_spells(spark, root))
+    return intervals.open_leave_end_estimate(spells_of(Sources(spark, root)))
 
 
 # --- snapshots ------------------------------------------------------------------------
@@ -363,8 +394,7 @@ def roster_history_upsert(spark: SparkSession, root: str, history_root: str | No
 
 def _state(spark: SparkSession, name: str, root: str, state_root: str | None) -> str:
     """Folder of a job's state: its own for every source folder."""
-    source = f"{crc32(root.rstrip('/').encode()):08x}"
-    return state_root or os.path.join(work_folder(spark), "streams", source, name)
+    return state_root or os.path.join(work_folder(spark), "streams", _source_key(root), name)
 
 
 def leave_spells_stream(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:

@@ -53,6 +53,13 @@ def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None =
     df.write.options(**_CSV_OPTIONS).csv(path)
 
 
+def hand_over(df: DataFrame, root: str, name: str, schema: StructType, order: Sequence[Column]) -> DataFrame:
+    """Writes ``df`` as a new CSV extract ``root/name/<run>`` and returns it as read back."""
+    path = os.path.join(root, name, new_run())
+    write_csv_extract(df, path, order)
+    return read_csv_extract(df.sparkSession, path, schema)
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Reads a CSV extract with a declared schema; a mismatching header is an error."""
     return (spark.read.schema(schema).options(**_CSV_OPTIONS)
@@ -84,6 +91,14 @@ def finish_run(spark: SparkSession, root: str, run: str, names: Sequence[str], y
     finished.write.mode("append").parquet(os.path.join(root, "finished"))
 
 
+def publish_table(df: DataFrame, root: str, name: str, year: int) -> DataFrame:
+    """Publishes ``df`` as the rows of ``year`` in report table ``name``; returns them as stored."""
+    run = new_run()
+    stored = store_table(df.withColumn("report_year", F.lit(year)), root, run, name)
+    finish_run(df.sparkSession, root, run, [name], [year])
+    return stored.drop("report_year")
+
+
 def read_published(spark: SparkSession, root: str, name: str, year: int | None = None) -> DataFrame:
     """Reads report table ``name``; with ``year``, only that year, without the year column."""
     finished = spark.read.schema(FINISHED_RUNS).parquet(os.path.join(root, "finished"))

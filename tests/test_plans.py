@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from leavewise import queries
+from leavewise.plans import eligibility, leave, roster
+from leavewise.policy import DEFAULT_POLICY
+from leavewise.sources.tables import Sources
 
 from conftest import data_dir
 
@@ -17,19 +20,44 @@ NO_PAIRS = [
 ]
 
 
+
+def _relevant(s):
+    return leave.relevant_leave(
+        queries.spells_of(s), queries.active_roster_of(s, DEFAULT_POLICY), s.hr_personal)
+
+
+# What is computed before these queries store their rows.
+BEFORE_STORING = {
+    "eligibility_extract": eligibility.eligibility_extract_of,
+    "leave_spells": queries.spells_of,
+    "active_roster": lambda s: queries.active_roster_of(s, DEFAULT_POLICY),
+    "relevant_leave": _relevant,
+    "leave_summary": lambda s: leave.leave_summary(_relevant(s)),
+    "final_roster": lambda s: queries.final_roster_of(s, DEFAULT_POLICY),
+    "roster_duplicate_audit": lambda s: roster.roster_duplicate_audit(queries.final_roster_of(s, DEFAULT_POLICY)),
+}
+
+
+def _computed(spark, name):
+    root = data_dir("sf0.001")
+    if name in BEFORE_STORING:
+        return BEFORE_STORING[name](Sources(spark, root))
+    return getattr(queries, name)(spark, root)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", NO_PAIRS)
 def test_no_python_and_no_pairwise_join(spark, name):
-    plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+    plan = _plan(_computed(spark, name))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plans {node}"
 
 
 def test_snapshot_year_reaches_the_scan(spark):
-    plan = _plan(queries.final_roster(spark, data_dir("sf0.001")))
+    plan = _plan(_computed(spark, "final_roster"))
     scans = [line for line in plan.splitlines() if "Scan parquet" in line and "snapshot_year" in line]
     assert scans
     for line in scans:
@@ -37,7 +65,7 @@ def test_snapshot_year_reaches_the_scan(spark):
 
 
 def test_leave_filter_and_columns_reach_the_scan(spark):
-    plan = _plan(queries.leave_spells(spark, data_dir("sf0.001")))
+    plan = _plan(_computed(spark, "leave_spells"))
     scan = next(line for line in plan.splitlines() if "Scan parquet" in line)
     assert "EqualTo(job_emplmnt_status_code,L)" in scan
     assert "In(job_jb_code" in scan

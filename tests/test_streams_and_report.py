@@ -88,6 +88,19 @@ def test_csv_extracts_round_trip(spark, tmp_path):
         assert_same_rows(rows_of(back), rows_of(df))
 
 
+@pytest.mark.parametrize("name", ["relevant_leave", "leave_summary", "final_roster"])
+def test_year_tables_are_published(spark, tmp_path, name):
+    returned = rows_of(getattr(queries, name)(spark, data_dir("sf0.001"), 2023, str(tmp_path)))
+    assert returned and rows_of(read_published(spark, str(tmp_path), name, 2023)) == returned
+
+
+@pytest.mark.parametrize("name", ["eligibility_extract", "leave_spells"])
+def test_extracts_are_csv_folders_with_a_header(spark, tmp_path, name):
+    returned = getattr(queries, name)(spark, data_dir("sf0.001"), str(tmp_path))
+    files = list((tmp_path / name).glob("*/*.csv"))
+    assert files and {f.read_text().split("\n")[0] for f in files} == {",".join(returned.columns)}
+
+
 def test_report_publishes_bundle_and_reruns_cleanly(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "report")
