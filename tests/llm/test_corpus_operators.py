@@ -118,6 +118,9 @@ def test_quality_rules_hold_out(spark, small, odd):
     scores = [r[0] for r in with_statistics(odd).select(model.probability()).collect()]
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
     assert learn_rules(docs, labels.limit(0), "quality").weights == {}
+    # A filter on the score must not repeat the statistics for every rule.
+    kept = with_statistics(docs).where(model.probability() >= 0.3)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().lower().count("array_distinct") == 1
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
