@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.llm.common import read, stored
-from leavewise.llm.jobs import LANGUAGE_WEIGHTS, QUALITY_THRESHOLD, pack_documents
+from leavewise.llm.jobs import COPY_PERCENT, COPY_WORDS, LANGUAGE_WEIGHTS, QUALITY_THRESHOLD, pack_documents
 from leavewise.llm.language import UNKNOWN, identify_languages, learn_languages
 from leavewise.llm.mixing import repeat_to_mix
 from leavewise.llm.quality_rules import STATISTICS, learn_rules, with_statistics
@@ -33,7 +33,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return one_per_group(docs)
+    return one_per_group(docs, words=COPY_WORDS, percent=COPY_PERCENT)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

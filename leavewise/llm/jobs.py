@@ -34,6 +34,9 @@ URL_RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
+# Near copies share this percentage of their runs of so many words.
+COPY_WORDS = 5
+COPY_PERCENT = 80
 # Documents are kept if they are at least this likely to be good.
 QUALITY_THRESHOLD = 0.3
 

@@ -191,10 +191,12 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Returns, for each row of ``docs``: id, ``text_key`` (hash of the text),
-    ``n_shingles`` and ``component_id``, the smallest id reachable by links. A text
-    without words has no n-grams and is linked with nothing; repeated rows and copies
-    are linked; a row with a null id has a null component unless it is linked with
-    other ids. An empty table gives an empty result; other columns are ignored.
+    ``n_shingles``, ``component_id``, the smallest id reachable by links, and
+    ``group_key``, which names the group also where no row of it has an id. A text
+    without words has no n-grams, is linked with nothing and has a null ``group_key``;
+    repeated rows and copies are linked; a row with a null id has a null component
+    unless it is linked with other ids. An empty table gives an empty result; other
+    columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     schema = "doc_id long, text_key long, n_shingles long, set_key long, shown array<long>"
@@ -241,18 +243,18 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     least = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     joined = least.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = joined.join(lowest, "component").select("set_key", "component_id")
-    return sets.join(named, "set_key", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = joined.join(lowest, "component").select("set_key", "component_id", F.col("component").alias("group_key"))
+    return sets.join(named, "set_key", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key")
 
 
-def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` with the smallest id of each group of linked documents.
 
-    All columns are kept. Of repeated rows one stays; rows with a null id that are
-    linked with no other id stay once per text.
+    ``words`` and ``percent`` say what is linked, as in ``link_documents``. All columns
+    are kept. Of repeated rows one stays; of a group without any id one text stays.
     """
-    linked = link_documents(docs, id_column, text)
-    alone = F.when(F.col("component_id").isNull(), F.col("text_key"))
+    linked = link_documents(docs, id_column, text, words, percent)
+    alone = F.when(F.col("component_id").isNull(), F.coalesce("group_key", "text_key"))
     chosen = linked.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("_one")).select("_one")
     rows = docs.withColumn("_text_key", F.xxhash64(text))
     same = rows[id_column].cast("long").eqNullSafe(F.col("_one.doc_id")) & (F.col("_text_key") == F.col("_one.text_key"))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leavewise.llm import jobs
 from leavewise.llm.common import fold, read
 from leavewise.llm.language import identify_languages, learn_languages
@@ -167,6 +168,15 @@ def test_linked_documents_match_brute_force(spark, odd):
     assert link_documents(odd.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_of_near_copies_with_an_added_passage(spark):
+    # Made-up texts: 2 adds a passage to 1, 3 adds too much; the two without an id are near copies too.
+    words = [f"w{i}" for i in range(400)]
+    texts = [(1, words[:100]), (2, words[:120]), (3, words[:160]), (None, words[200:300]), (None, words[200:320])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3]
+
+
 def test_words_longer_than_a_slice_and_long_texts():
     assert len(shingles("x" * 3_000_000 + " a b c")) == 1
     words = [str(i) for i in range(400_000)]
