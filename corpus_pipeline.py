@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.llm.common import read, stored
-from leavewise.llm.jobs import COPY_PERCENT, COPY_WORDS, LANGUAGE_WEIGHTS, QUALITY_THRESHOLD, pack_documents
+from leavewise.llm.jobs import COPY_PERCENT, COPY_WORDS, LANGUAGE_WEIGHTS, QUALITY_THRESHOLD, pack_distinct_documents
 from leavewise.llm.language import UNKNOWN, identify_languages, learn_languages
 from leavewise.llm.mixing import repeat_to_mix
 from leavewise.llm.quality_rules import STATISTICS, learn_rules, with_statistics
@@ -43,7 +43,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places the documents in training sequences."""
-    return pack_documents(docs)
+    # Near copies are gone by now; mixing has only repeated whole texts.
+    return pack_distinct_documents(docs)
 
 
 STAGES = [

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leavewise.llm.common import fold, read, shared_folder
+from leavewise.llm.common import fold, read, shared_folder, stored
 from leavewise.llm.language import identify_languages, learn_languages
 from leavewise.llm.maxscore import top_products
 from leavewise.llm.mixing import mix
@@ -98,12 +98,26 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_token_table(spark, path)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Documents, measured in words, in sequences of 2,048 without copies or repeated sources."""
+def _measured(docs: DataFrame) -> DataFrame:
+    """What packing needs of each document: id, source, words and a hash of the text."""
     words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
-    return pack(docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64("text").alias("same_text")), "n_words", copies="same_text")
+    return docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64("text").alias("same_text"))
+
+
+def pack_distinct_documents(docs: DataFrame) -> DataFrame:
+    """Documents, measured in words, in sequences of 2,048 without copies or repeated sources.
+
+    For documents without near copies: only repeats of the same text are kept apart.
+    """
+    return pack(_measured(docs), "n_words", copies="same_text")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences."""
-    return pack_documents(read(spark, root, "documents"))
+    """Every document's place in training sequences, without near copies or repeated sources in one."""
+    docs = read(spark, root, "documents")
+    linked = link_documents(docs, words=COPY_WORDS, percent=COPY_PERCENT)
+    groups = linked.select(F.col("doc_id").alias("of_id"), "text_key", "group_key").dropDuplicates(["of_id", "text_key"])
+    rows = _measured(docs)
+    same = rows["doc_id"].cast("long").eqNullSafe(groups["of_id"]) & rows["same_text"].eqNullSafe(groups["text_key"])
+    # Stored, as packing counts the rows before it reads them.
+    return pack(stored(rows.join(groups, same, "left").select("doc_id", "source", "n_words", "group_key")), "n_words", copies="group_key")

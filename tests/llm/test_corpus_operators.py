@@ -273,3 +273,18 @@ def test_packing_keeps_conflicts_apart_and_all_units(spark):
             assert len(values) == len(set(values))
     empty = spark.createDataFrame([], "doc_id long, n long, source string")
     assert pack(empty, "n").count() == 0
+
+
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    # Made-up texts in groups of three: the first, one in capitals with a word changed, one with a passage added.
+    rows = []
+    for group in range(4):
+        words = [f"g{group}w{i}" for i in range(100)]
+        texts = (words, [w.upper() for w in words[:-1]] + ["new"], [*words, *(f"added{i}" for i in range(15))])
+        rows += [(3 * group + i, " ".join(t), f"source {3 * group + i}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (99, None, "a"), rows[0]], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = jobs.packed_documents(spark, str(tmp_path)).toPandas()
+    assert sorted(packed["doc_id"]) == sorted([*range(12), 99, 0])
+    for _, own in packed.dropna(subset=["bin"]).groupby("bin"):
+        assert (own["doc_id"] // 3).is_unique
