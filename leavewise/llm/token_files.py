@@ -93,12 +93,13 @@ class WordEncoder:
 
     For tokenizers whose tokens never cross white space and that lower-case their
     input, such as ``word_bpe_49k.json``. Texts that hold a special token's
-    name are tokenized as a whole.
+    name, in upper or lower case, are tokenized as a whole: only the exact name is
+    special, and lower-casing would make one of the others.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -125,8 +126,9 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text in UTF-8, without special tokens."""
         # lower() and split() of bytes know ASCII only, which changes no id.
-        special = {i for i, text in enumerate(texts) if any(s in text for s in self.special)}
-        split = [[] if i in special else text.lower().split() for i, text in enumerate(texts)]
+        lower = [text.lower() for text in texts]
+        special = {i for i, text in enumerate(lower) if any(s in text for s in self.special)}
+        split = [[] if i in special else text.split() for i, text in enumerate(lower)]
         if len(self.places) > CACHED_WORDS:
             self._clear()
         new = set(chain.from_iterable(split)).difference(self.places)

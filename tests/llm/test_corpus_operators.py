@@ -239,7 +239,9 @@ def test_elias_fano_selects_every_value():
 def test_token_table_round_trip(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
-    special = spark.createDataFrame([(10, "a <|endoftext|> <|STARTOFTEXT|> Ünï's don't", "en", "a")], SCHEMA)
+    # Made-up texts; the names in upper case alone are ordinary text.
+    names = ["a <|endoftext|> <|STARTOFTEXT|> Ünï's don't", "b <|ENDOFTEXT|> c", "<|StartOfText|>"]
+    special = spark.createDataFrame([(i, name, "en", "a") for i, name in enumerate(names, 10)], SCHEMA)
     docs = odd.select(*special.columns).union(special)
     write_token_table(docs, str(tmp_path / "tokens"), default_tokenizer(), partitions=3)
     found = read_token_table(spark, str(tmp_path / "tokens")).orderBy("start").collect()
