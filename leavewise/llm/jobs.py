@@ -1,7 +1,7 @@
 """The corpus operators applied to whole tables of a corpus folder.
 
 Each function takes the session and the folder that holds ``documents``, ``labels``,
-``pages`` and ``embeddings``.
+``pages``, ``benchmark`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.llm.common import fold, read, shared_folder, stored
+from leavewise.llm.decontamination import find_passages
 from leavewise.llm.language import identify_languages, learn_languages
+from leavewise.llm.lexical_search import rank_documents
 from leavewise.llm.maxscore import top_products
 from leavewise.llm.mixing import mix
 from leavewise.llm.neighbours import nearest
@@ -121,3 +123,22 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     same = rows["doc_id"].cast("long").eqNullSafe(groups["of_id"]) & rows["same_text"].eqNullSafe(groups["text_key"])
     # Stored, as packing counts the rows before it reads them.
     return pack(stored(rows.join(groups, same, "left").select("doc_id", "source", "n_words", "group_key")), "n_words", copies="group_key")
+
+
+def documents_for_items(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its terms."""
+    return rank_documents(read(spark, root, "documents"), read(spark, root, "benchmark"), k=20)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in the benchmark, in runs of ten words or more.
+
+    ``items_sha256`` is the hash of the found items' ids, sorted as text and joined
+    with commas, so that two runs can be compared without listing them.
+    """
+    found = find_passages(read(spark, root, "documents"), read(spark, root, "benchmark"))
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), F.col("n_hit").cast("long"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leavewise.llm.vectors import best, search_blocks, usable
+from leavewise.llm.vectors import best, exact, search_blocks, usable
 
 # Vectors scored together before the score to beat is raised.
 STEP = 2_048
@@ -23,7 +23,7 @@ PROBES = 8
 
 def search_postings(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, positions and exact scores of its ``k`` best vectors, ids ascending."""
-    # float64 holds these integers exactly and multiplies faster than int64.
+    queries, vectors = exact(queries, vectors)
     parts = [vectors[i : i + STEP] for i in range(0, len(vectors), STEP)]
     highest = [np.maximum(p.max(axis=0), 0) for p in parts]
     lowest = [np.minimum(p.min(axis=0), 0) for p in parts]
@@ -49,7 +49,7 @@ def search_postings(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndar
                     reached = query[terms] @ values
                     alive = np.arange(lists.shape[1])
                     if essential < len(order):
-                        alive = np.flatnonzero(((values[:essential] * np.sign(query[terms[:essential], None])) > 0).any(axis=0))
+                        alive = np.flatnonzero((((values[:essential] > 0) & (query[terms[:essential], None] > 0)) | ((values[:essential] < 0) & (query[terms[:essential], None] < 0))).any(axis=0))
                         reached = reached[alive]
                 else:
                     reached = reached + query[terms] @ lists[terms[:, None], alive]

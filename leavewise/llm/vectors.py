@@ -23,7 +23,7 @@ def usable(vector_id: str, vector: str) -> Column:
     return F.col(vector_id).isNotNull() & F.col(vector).isNotNull() & ~F.coalesce(odd, F.lit(True))
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+def matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Rows of equal width; shorter vectors are filled with zeros."""
     if all(len(v) == width for v in vectors):
         return np.stack(vectors.to_numpy()).astype(np.float64)
@@ -33,6 +33,18 @@ def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def exact(queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole-numbered ``queries`` and ``vectors`` in a type that adds their products exactly.
+
+    float64 does so while no sum can reach 2^53; larger numbers become Python's own.
+    """
+    most = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+    if most < 1 << 53:
+        return queries, vectors
+    whole = np.frompyfunc(int, 1, 1)
+    return whole(queries), whole(vectors)
+
+
 def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search, score_type: str) -> DataFrame:
     """The ``k`` best rows of ``vectors`` (``vec_id``, ``vector``) for each query among them.
 
@@ -56,7 +68,7 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
             held = held.sort_values("vec_id", ignore_index=True)
             width = max(asked["vector"].map(len).max(), held["vector"].map(len).max())
             ids, query_ids = held["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
-            found = search(_matrix(asked["vector"], width), query_ids, _matrix(held["vector"], width), ids, k)
+            found = search(matrix(asked["vector"], width), query_ids, matrix(held["vector"], width), ids, k)
             columns["query_id"] = np.repeat(query_ids, [len(at) for at, _ in found])
             columns["vec_id"] = ids[np.concatenate([at for at, _ in found])]
             columns["score"] = np.concatenate([scores for _, scores in found])
@@ -69,6 +81,8 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, search: Search,
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Positions of the ``k`` highest scores, ties going to the smaller id."""
+    if scores.dtype == object:  # from ``exact``
+        scores = scores.astype(np.int64)
     if len(scores) > k:
         least = np.partition(scores, len(scores) - k)[len(scores) - k]
         near = np.flatnonzero(scores >= least)
