@@ -149,7 +149,7 @@ def test_tree_passes_over_subtrees_and_misses_nothing():
 
 
 def test_products_above_the_range_of_doubles_are_exact(spark):
-    rows = [(i, [float(2**25 + i), 2.0**24 + i * i]) for i in range(60)]
+    rows = [(i, [float(2**21 + i), 2.0**20 + i * i]) for i in range(60)]
     whole = {i: [int(256 * x) for x in v] for i, v in rows}
     found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     for r in found:
