@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from leavewise.functions.calendar import micros_since_epoch
 from leavewise.functions.measures import MICROS_PER_DAY, total_days
 from leavewise.operators.ordering import running_totals
+from leavewise.operators.relational import null_safe_join
 from leavewise.policy import DEFAULT_POLICY, Policy
 
 _EXACT = "decimal(38,0)"
@@ -78,8 +79,8 @@ def overlap_counts(spells: DataFrame) -> DataFrame:
         "eid", "leaverecord", F.col("ne").alias("n_ends_by_start"), area.alias("area_start"))
     points = (rows.where(F.col("s") == F.col("e")).groupBy("eid", "s")
               .agg(F.count(F.lit(1)).alias("z")))
-    joined = (rows.join(at_end, ["eid", "leaverecord"]).join(at_start, ["eid", "leaverecord"])
-              .join(points, ["eid", "s"], "left"))
+    joined = null_safe_join(null_safe_join(rows, at_end, ["eid", "leaverecord"], "inner"), at_start, ["eid", "leaverecord"], "inner")
+    joined = null_safe_join(joined, points, ["eid", "s"], "left")
     proper = F.col("s") < F.col("e")
     overlapping = (F.col("n_starts_before_end") - F.col("n_ends_by_start")
                    + F.when(proper, F.lit(-1)).otherwise(F.coalesce("z", F.lit(0))))
@@ -106,7 +107,7 @@ def merged_days(spells: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame
     edge = (F.when((F.col("kind") == 0) & (F.col("open_after") == 0), F.col("t"))
             .when((F.col("kind") == 1) & (F.col("open_after") == 1), -F.col("t")))
     union = swept.groupBy("eid").agg(F.sum(edge).alias("_u"))
-    return raw.join(union, "eid", "left").select(
+    return null_safe_join(raw, union, ["eid"], "left").select(
         "eid", "spells", "raw_days",
         (F.coalesce(F.col("_u"), F.lit(0)).cast("double") / F.lit(float(MICROS_PER_DAY))).alias("merged_days"),
     )

@@ -11,6 +11,8 @@ keep the work spread out:
   hot key costs no more than any other.
 * :func:`running_totals` works within (key, month) and adds the totals of the
   key's earlier months, so a large key is shared out by time, at every size alike.
+* :func:`number_table` numbers a whole table over a range-partitioned sort: each
+  partition counts its own rows and adds the row counts of earlier partitions.
 * :func:`number_rows` collapses identical rows first: a group of copies becomes one
   row with a count and is expanded again at the end.
 """
@@ -139,3 +141,22 @@ def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], name:
         .withColumn(name, F.explode(F.sequence(F.col("_first"), F.least(F.col("_end"), F.col("_first") + step - 1))))
         .select(*df.columns, F.col(name).cast("int").alias(name))
     )
+
+
+def number_table(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Numbers all rows from 1 without gaps in ``order``, and returns them in that order.
+
+    The sorted rows are checkpointed, so their partitions stay as they are. Rows that
+    tie on ``order`` are sorted by a hash of their columns, which spreads a large
+    group of ties over partitions.
+    """
+    ties = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    placed = df.orderBy(*order, ties).withColumns({"_part": F.spark_partition_id(), "_place": in_partition}).checkpoint()
+    # One row for each partition.
+    before = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.col("_part").alias("_of"),
+        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"),
+    )
+    joined = placed.join(F.broadcast(before), F.col("_part") == F.col("_of"))
+    return joined.select((F.col("_before") + F.col("_place") + 1).alias(name), *(F.col(f"`{c}`") for c in df.columns))

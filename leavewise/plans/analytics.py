@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.calendar import ay_fall, ay_label, fractional_days, micros_since_epoch, semester
-from leavewise.functions.measures import annual_rate
+from leavewise.functions.measures import annual_rate, total_days
 from leavewise.functions.text import normalize_text, proper_case
 from leavewise.operators.ordering import number_rows
 from leavewise.operators.relational import null_safe_join
@@ -239,7 +239,7 @@ def leave_semester_counts(spells: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     return spells.groupBy("ay", "semester").agg(
         F.count(F.lit(1)).alias("spells"),
         F.countDistinct("eid").alias("employees"),
-        F.sum(F.when(_not_open(policy), F.col("duration_days"))).alias("closed_days"),
+        total_days(F.when(_not_open(policy), F.col("duration_days"))).alias("closed_days"),
     )
 
 
@@ -268,7 +268,7 @@ def leave_bucket_distribution(spells: DataFrame) -> DataFrame:
     return spells.groupBy("ay", "rounded_annual_rate").agg(
         F.count(F.lit(1)).alias("spells"),
         F.countDistinct("eid").alias("employees"),
-        F.sum("duration_days").alias("total_days"),
+        total_days("duration_days").alias("total_days"),
     )
 
 
@@ -278,7 +278,7 @@ def department_leave_totals(spells: DataFrame, policy: Policy = DEFAULT_POLICY)
     return spells.groupBy("job_dept_id", "ay").agg(
         F.count(F.lit(1)).alias("spells"),
         F.count(F.when(is_open, F.lit(1))).alias("open_spells"),
-        F.sum(F.when(~is_open, F.col("duration_days"))).alias("closed_days"),
+        total_days(F.when(~is_open, F.col("duration_days"))).alias("closed_days"),
     )
 
 
@@ -289,7 +289,7 @@ def top_departments_by_leave(spells: DataFrame, n: int = 10, policy: Policy = DE
     department.
     """
     totals = (spells.where(_not_open(policy)).groupBy("job_dept_id")
-              .agg(F.sum("duration_days").alias("total_days"))
+              .agg(total_days("duration_days").alias("total_days"))
               .where(F.col("total_days").isNotNull()))
     ranked = totals.withColumn("rank", F.rank().over(Window.orderBy(F.col("total_days").desc())))
     return ranked.where(F.col("rank") <= n).select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from leavewise.plans import lookups
+from leavewise.operators.components import connected_components
 from leavewise.policy import DEFAULT_POLICY, Policy
 from leavewise.schemas import SOURCE_TABLES
 from leavewise.sources.tables import Sources
@@ -132,43 +133,23 @@ def split_quarantine(checked: DataFrame, valid_path: str, quarantine_path: str)
     return checked.sparkSession.read.parquet(quarantine_path)
 
 
-def person_identity_clusters(person_ids: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def person_identity_clusters(person_ids: DataFrame) -> DataFrame:
     """Connected components of faculty and employee ids linked through the crosswalk.
 
-    Label propagation on the bipartite id graph: every faculty id starts with
-    itself as label; each round gives every employee id the smallest label of
-    its faculty ids and every faculty id the smallest label of its employee ids.
-    Both steps are map-side-combined ``min`` aggregations, so no group ever
-    holds its pairs in one task. The loop stops when a round changes nothing;
-    lineage is cut with ``checkpoint()`` (to the session's checkpoint folder)
-    every few rounds. Labels only ever decrease, so the loop ends after at
-    most the graph's diameter rounds. ``cluster_id`` is the smallest faculty
-    id of the component.
+    One row per id that is not null. ``cluster_id`` is the smallest faculty id of the
+    component and ``cluster_size`` the number of its faculty ids; an employee id that is
+    paired with no faculty id has a null cluster of size 0.
     """
-    edges = person_ids.where(F.col("fis_id").isNotNull() & F.col("emplid").isNotNull()).select(
-        "fis_id", "emplid").distinct()
-    labels = person_ids.where(F.col("fis_id").isNotNull()).select("fis_id").distinct().withColumn(
-        "label", F.col("fis_id"))
-    rounds = 0
-    while True:
-        rounds += 1
-        emp = edges.join(labels, "fis_id").groupBy("emplid").agg(F.min("label").alias("elabel"))
-        pulled = edges.join(emp, "emplid").groupBy("fis_id").agg(F.min("elabel").alias("pulled"))
-        updated = labels.join(pulled, "fis_id", "left").select(
-            "fis_id", F.least("label", F.coalesce("pulled", "label")).alias("label"))
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "fis_id").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    fis_nodes = labels.join(sizes, "label").select(
-        F.lit("fis_id").alias("node_kind"), F.col("fis_id").cast("string").alias("node_value"),
-        F.col("label").alias("cluster_id"), "cluster_size")
-    emp_labels = edges.join(labels, "fis_id").groupBy("emplid").agg(F.min("label").alias("label"))
-    emp_nodes = emp_labels.join(sizes, "label").select(
-        F.lit("emplid").alias("node_kind"), F.col("emplid").alias("node_value"),
-        F.col("label").alias("cluster_id"), "cluster_size")
-    return fis_nodes.unionByName(emp_nodes)
+    faculty = F.concat(F.lit("fis_id "), F.col("fis_id").cast("string"))
+    employee = F.concat(F.lit("emplid "), "emplid")
+    found = connected_components(person_ids.select(faculty.alias("a"), employee.alias("b")))
+    nodes = person_ids.select(
+        F.explode(F.array(
+            F.struct(F.lit("fis_id").alias("node_kind"), F.col("fis_id").cast("string").alias("node_value"), faculty.alias("node"), "fis_id"),
+            F.struct(F.lit("emplid").alias("node_kind"), F.col("emplid").alias("node_value"), employee.alias("node"), F.lit(None).cast("long").alias("fis_id")),
+        )).alias("n")
+    ).select("n.*").where("node IS NOT NULL").distinct()
+    # An id without a link is a component of its own.
+    placed = nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("component").agg(F.min("fis_id").alias("cluster_id"), F.count("fis_id").alias("cluster_size"))
+    return placed.join(sizes, "component").select("node_kind", "node_value", "cluster_id", "cluster_size")

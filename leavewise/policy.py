@@ -30,6 +30,7 @@ class Policy:
     # Career event kinds, compared exactly.
     sabbatical_desc: str = "Sabbatical"
     appointment_desc: str = "Appointment"
+    retirement_desc: str = "Retirement"
     standard_event_descs: tuple[str, ...] = (
         "Appointment", "Sabbatical", "Tenure Review", "Review", "Retirement",
     )
@@ -37,6 +38,9 @@ class Policy:
     # Job-history status code of leave without pay.
     leave_status: str = "L"
 
+    # Employee id under which the job history keeps vacant positions.
+    vacant_employee: str = "0000000000"
+
     # Retired department codes and the codes that replace them.
     dept_recode: dict[str, str] = field(default_factory=lambda: {"10255": "10769"})
 

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import intervals
-from leavewise.plans import analytics, eligibility, leave, lookups, quality, report, roster
+from leavewise.plans import absences, analytics, eligibility, leave, lookups, quality, report, review, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
 from leavewise.schemas import ELIGIBILITY_EXTRACT, LEAVE_SPELLS
-from leavewise.sources.extracts import hand_over, publish_table, read_published, work_folder
+from leavewise.sources.extracts import hand_over, new_run, publish_table, read_published, work_folder
 from leavewise.sources.tables import Sources
 from leavewise.streaming import incremental, maintain
 
@@ -204,6 +204,48 @@ def excluded_from_roster(spark: SparkSession, root: str, year: int = DEFAULT_YEA
     return analytics.excluded_from_roster(extract, active, s.appointments(year))
 
 
+# --- checking the roster --------------------------------------------------------
+
+def _first_run(year: int) -> str:
+    """Midnight of the year's application cut-off, when the report is first run."""
+    return f"{year}-{DEFAULT_POLICY.cutoff_month:02d}-{DEFAULT_POLICY.cutoff_day:02d} 00:00:00"
+
+
+def roster_review_export(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
+                         out_root: str | None = None) -> DataFrame:
+    """Writes the roster as a numbered CSV export, by eligibility year and employee."""
+    listed = review.roster_for_review(final_roster_of(Sources(spark, root), _policy(year)))
+    return hand_over(listed, _output(spark, root, out_root), "roster_review", listed.schema)
+
+
+def roster_restatement(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, at: str | None = None) -> DataFrame:
+    """What a rerun would change in the roster first run at ``at`` (default: the year's cut-off)."""
+    sources, p = Sources(spark, root), _policy(year)
+    moment = F.lit(at or _first_run(year)).cast("timestamp_ntz")
+    return review.restatement(final_roster_of(review.loaded_by(sources, moment), p), final_roster_of(sources, p))
+
+
+def rank_reconciliation(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, at: str | None = None) -> DataFrame:
+    return review.rank_reconciliation(Sources(spark, root), at or _first_run(year), _policy(year))
+
+
+def leave_delay_projection(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Eligibility dates of active faculty, moved later by their unpaid leave."""
+    sources, p = Sources(spark, root), _policy(year)
+    active = active_roster_of(sources, p).checkpoint()
+    relevant = leave.relevant_leave(spells_of(sources, p), active, sources.hr_personal, p)
+    return review.delayed_eligibility(active, leave.leave_summary(relevant, p), p)
+
+
+def department_absence_calendar(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    s = Sources(spark, root)
+    return absences.department_absence_calendar(s.career_events, s.job_history, quality.person_identity_clusters(s.person_ids), _policy(year))
+
+
+def first_sabbatical_wait(spark: SparkSession, root: str, at: str = _first_run(DEFAULT_YEAR)) -> DataFrame:
+    return absences.first_sabbatical_wait(Sources(spark, root).career_events, at)
+
+
 # --- career events ---------------------------------------------------------------
 
 def event_academic_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +388,7 @@ def person_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def job_history_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Writes the valid and quarantined job-history rows; returns the quarantined ones."""
-    out = out_root or os.path.join(work_folder(spark), "quarantine")
+    out = os.path.join(_output(spark, root, out_root), "quarantine", new_run())
     checked = quality.job_history_checks(Sources(spark, root).job_history)
     return quality.split_quarantine(checked, os.path.join(out, "job_history_valid"),
                                     os.path.join(out, "job_history_quarantine"))
@@ -354,7 +396,7 @@ def job_history_quarantine(spark: SparkSession, root: str, out_root: str | None
 
 def career_events_quarantine(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Writes the valid and quarantined career events; returns the quarantined ones."""
-    out = out_root or os.path.join(work_folder(spark), "quarantine")
+    out = os.path.join(_output(spark, root, out_root), "quarantine", new_run())
     checked = quality.career_event_checks(Sources(spark, root).career_events)
     return quality.split_quarantine(checked, os.path.join(out, "career_events_valid"),
                                     os.path.join(out, "career_events_quarantine"))
@@ -365,7 +407,7 @@ def career_events_quarantine(spark: SparkSession, root: str, out_root: str | Non
 def annual_report_run(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                       out_root: str | None = None) -> DataFrame:
     """Runs the yearly report into ``out_root`` (default: under the checkpoint folder)."""
-    out = out_root or os.path.join(work_folder(spark), "report")
+    out = out_root or os.path.join(_output(spark, root, None), "report")
     return report.annual_report(Sources(spark, root), out, _policy(year))
 
 
@@ -376,7 +418,7 @@ def report_rerun_after_stop(spark: SparkSession, root: str, year: int = DEFAULT_
     What a stopped run left behind was never published; this run's tables replace
     the year's earlier ones together, and the stored final roster is returned.
     """
-    out = out_root or os.path.join(work_folder(spark), "report")
+    out = out_root or os.path.join(_output(spark, root, None), "report")
     report.annual_report(Sources(spark, root), out, _policy(year))
     return read_published(spark, out, "final_roster", year)
 
@@ -386,7 +428,7 @@ def multi_year_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_history_upsert(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
-    out = history_root or os.path.join(work_folder(spark), "history")
+    out = history_root or os.path.join(_output(spark, root, None), "history")
     return report.roster_history(Sources(spark, root), out)
 
 

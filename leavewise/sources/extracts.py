@@ -53,8 +53,11 @@ def write_csv_extract(df: DataFrame, path: str, order: Sequence[Column] | None =
     df.write.options(**_CSV_OPTIONS).csv(path)
 
 
-def hand_over(df: DataFrame, root: str, name: str, schema: StructType, order: Sequence[Column]) -> DataFrame:
-    """Writes ``df`` as a new CSV extract ``root/name/<run>`` and returns it as read back."""
+def hand_over(df: DataFrame, root: str, name: str, schema: StructType, order: Sequence[Column] | None = None) -> DataFrame:
+    """Writes ``df`` as a new CSV extract ``root/name/<run>`` and returns it as read back.
+
+    Without ``order`` the rows keep the order in which ``df`` has them.
+    """
     path = os.path.join(root, name, new_run())
     write_csv_extract(df, path, order)
     return read_csv_extract(df.sparkSession, path, schema)

@@ -63,14 +63,14 @@ def test_identity_clusters_match_union_find(spark, scale):
 
 
 def test_identity_clusters_long_chain(spark):
-    # A path f1-e1-f2-e2-...-f9 needs several rounds and a checkpoint; a lone
-    # faculty id and a row without faculty id are included.
+    # A path f1-e1-f2-e2-...-f9 needs several rounds; a lone faculty id and a row
+    # without faculty id are included.
     pairs = [(i, f"e{i}") for i in range(1, 9)] + [(i + 1, f"e{i}") for i in range(1, 9)]
     pairs += [(100, None), (None, "e100")]
     df = spark.createDataFrame(pairs, "fis_id long, emplid string")
-    got = _clusters_of(person_identity_clusters(df, checkpoint_every=2))
+    got = _clusters_of(person_identity_clusters(df))
     edges = {(f, e) for f, e in pairs if f is not None and e is not None}
-    assert got == _components(edges, {f for f, _ in pairs if f is not None})
+    assert got == _components(edges, {f for f, _ in pairs if f is not None}) | {("emplid", "e100"): (None, 0)}
     assert got[("fis_id", "9")] == (1, 9)
     assert got[("fis_id", "100")] == (100, 1)
 
