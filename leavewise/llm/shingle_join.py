@@ -4,10 +4,11 @@ The join looks for documents that occur often enough in the inverted lists of
 another document's n-grams (a T-occurrence search):
 
 1. Every text becomes a set of hashed n-grams. Equal sets are joined at once.
-2. The short inverted lists are searched on the cluster. Two linked sets must meet
-   in the shortest ``floor(0.15 n) + 1`` lists of both; n-grams of one set alone
-   come first and meet nothing. Long lists, such as those of a licence text that
-   many documents carry, are therefore hardly ever read.
+2. The short inverted lists are searched on the cluster. Each set shows only its first
+   n-grams in an order that is the same for all sets; linked sets have a number of
+   these in common. The lists of the n-grams shown are read from the shortest on, and
+   only so many of each set's that two linked sets must meet in one. Long lists, such
+   as those of a licence text that many documents carry, are hardly ever read.
 3. Sets that meet are gathered in blocks, and each block is searched exactly with
    DivideSkip: short lists are merged with a heap, long ones probed by bisection.
 """
@@ -31,11 +32,9 @@ from leavewise.operators.components import connected_components
 
 WORDS = 4
 PERCENT = 85
-# Sets of at least LARGE n-grams show a quarter of the hash range to the cluster-wide
-# search, and sets below LARGE / 0.85 all of it, so any two that can be linked share
-# one view. A link is lost only if a random quarter of 256 or more n-grams misses all
-# that two sets have in common; its chance is below 1e-30.
-LARGE = 256
+# Linked sets have at least this percentage of their n-grams in common among those shown.
+# A higher one shuffles more n-grams, but lets fewer sets meet by chance.
+COMMON_PERCENT = 10
 # A block with more sets or n-grams than this is searched in pairs of parts.
 PART_SETS = 1_000
 PART_SHINGLES = 1_000_000
@@ -108,11 +107,15 @@ def _arrow_lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _shown(found: np.ndarray, percent: int) -> np.ndarray:
-    """What a set shows to the cluster-wide search; the last bit tells the view."""
-    small = found & ~np.int64(1) if len(found) * percent < LARGE * 100 else found[:0]
-    if len(found) < LARGE:
-        return small
-    return np.concatenate((small, found[(found >= -(1 << 61)) & (found < 1 << 61)] | np.int64(1)))
+    """What a set shows to the cluster-wide search: its first n-grams in order of their hashes.
+
+    Linked sets of n and m n-grams, m the smaller, have ``percent`` % of n in common. All
+    but ``(100 - percent)`` % of either set are therefore common ones, and the first k
+    common ones stand within that many places plus k. Both sets show at least the first
+    ``COMMON_PERCENT * m // 100 + 1``.
+    """
+    n = len(found)
+    return found[: n * (100 - percent) // 100 + n * COMMON_PERCENT // 100 + 1]
 
 
 def _sets(words: int, percent: int):
@@ -204,17 +207,16 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     # The inverted lists that more than one distinct set is in, and each set's shortest.
     distinct = sets.where("set_key IS NOT NULL").select("set_key", "n_shingles", "shown").dropDuplicates(["set_key"])
-    n, view = F.col("n_shingles"), F.col("gram").bitwiseAND(F.lit(1))
-    in_view = F.when(view == 0, n).otherwise(F.size("shown") - F.when(n * percent < LARGE * 100, n).otherwise(0))
-    postings = distinct.select("set_key", "n_shingles", "shown", F.explode("shown").alias("gram")).select(
-        "set_key", "gram", (F.floor(n * (100 - percent) / 100) + 1 - in_view).cast("int").alias("spare")
-    )
+    smallest = F.floor((F.col("n_shingles") * percent + 99) / 100)  # n-grams of the smallest set that can be linked
+    least = (F.floor(smallest * COMMON_PERCENT / 100) + 1).cast("int")
+    postings = distinct.select("set_key", least.alias("least"), F.explode("shown").alias("gram"))
     shared = postings.withColumn("length", F.count("*").over(Window.partitionBy("gram"))).where("length > 1")
-    of_set = Window.partitionBy("set_key", view)
+    of_set = Window.partitionBy("set_key")
     short = (
         shared.withColumn("n_shared", F.count("*").over(of_set))
+        .where("n_shared >= least")
         .withColumn("place", F.row_number().over(of_set.orderBy("length", "gram")))
-        .where("place <= spare + n_shared")
+        .where("place <= n_shared - least + 1")
         .select("gram", "set_key")
     )
     first = F.first("set_key").over(Window.partitionBy("gram").orderBy("set_key"))
