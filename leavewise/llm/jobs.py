@@ -22,7 +22,7 @@ from leavewise.llm.packing import pack
 from leavewise.llm.quality_rules import learn_rules, with_statistics
 from leavewise.llm.sharding import shard_by_size
 from leavewise.llm.shingle_join import link_documents
-from leavewise.llm.token_files import default_tokenizer, read_token_table, write_token_table
+from leavewise.llm.token_files import default_tokenizer, read_token_table, token_count, write_token_table
 from leavewise.llm.url_filter import judge_urls
 
 SHARDS = 24
@@ -100,26 +100,23 @@ def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_token_table(spark, path)
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """What packing needs of each document: id, source, words and a hash of the text."""
-    words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
-    return docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64("text").alias("same_text"))
-
-
-def pack_distinct_documents(docs: DataFrame) -> DataFrame:
-    """Documents, measured in words, in sequences of 2,048 without copies or repeated sources.
+def pack_distinct_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Documents in sequences of 2,048 tokens without copies or repeated sources.
 
     For documents without near copies: only repeats of the same text are kept apart.
     """
-    return pack(_measured(docs), "n_words", copies="same_text")
+    tokens = token_count("text", tokenizer or default_tokenizer())
+    # Stored, as packing counts the rows before it reads them.
+    return pack(stored(docs.select("doc_id", "source", tokens.alias("n_tokens"), F.xxhash64("text").alias("same_text"))), "n_tokens", copies="same_text")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences, without near copies or repeated sources in one."""
+    """Every document's place in sequences of 2,048 words, without near copies or repeated sources in one."""
     docs = read(spark, root, "documents")
     linked = link_documents(docs, words=COPY_WORDS, percent=COPY_PERCENT)
     groups = linked.select(F.col("doc_id").alias("of_id"), "text_key", "group_key").dropDuplicates(["of_id", "text_key"])
-    rows = _measured(docs)
+    words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
+    rows = docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64("text").alias("same_text"))
     same = rows["doc_id"].cast("long").eqNullSafe(groups["of_id"]) & rows["same_text"].eqNullSafe(groups["text_key"])
     # Stored, as packing counts the rows before it reads them.
     return pack(stored(rows.join(groups, same, "left").select("doc_id", "source", "n_words", "group_key")), "n_words", copies="group_key")

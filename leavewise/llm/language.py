@@ -8,6 +8,7 @@ tried only while no longer one is.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -28,7 +29,9 @@ LONGEST_GRAM = 4
 EVIDENCE_WORDS = 20
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Numbers that are no decimal digits, such as ² and ½, are word characters but no letters.
+_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 
 
 @dataclass
@@ -42,21 +45,25 @@ class LanguageModel:
     _scores: np.ndarray | None = field(default=None, repr=False)
 
     def word_score(self, word: str) -> list[float]:
-        """Score of one lower-case word in each language."""
+        """Score of one lower-case word in each language, and whether it is known (1 or 0).
+
+        It is if the word itself or a run of two or more of its letters is known.
+        """
         if word in self.words:
-            return self.words[word]
+            return [*self.words[word], 1.0]
         framed = f" {word} "
         for n in range(LONGEST_GRAM, 0, -1):
-            known = [self.grams[g] for i in range(len(framed) - n + 1) if (g := framed[i : i + n]) in self.grams]
+            # The space around a word is no evidence by itself.
+            known = [self.grams[g] for i in range(len(framed) - n + 1) if (g := framed[i : i + n]) != " " and g in self.grams]
             if known:
-                return [sum(scores) / len(known) for scores in zip(*known)]
-        return [0.0] * len(self.languages)
+                return [*(sum(scores) / len(known) for scores in zip(*known)), float(n > 1)]
+        return [0.0] * (len(self.languages) + 1)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Most likely language and its probability; ``und`` and 0 without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Most likely language, its probability and the share of known words; ``und`` and 0 without letters."""
         found = _LETTERS.findall(text.lower()) if text else []
         if not found:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         places = [self._seen.get(w, -1) for w in found]
         if -1 in places:
             if len(self._seen) > 400_000:
@@ -65,31 +72,36 @@ class LanguageModel:
             first = len(self._seen)
             self._seen.update(zip(new, range(first, first + len(new))))
             if self._scores is None or self._scores.shape[0] < len(self._seen):
-                grown = np.zeros((2 * len(self._seen), len(self.languages)))
+                grown = np.zeros((2 * len(self._seen), len(self.languages) + 1))
                 if self._scores is not None and first:
                     grown[:first] = self._scores[:first]
                 self._scores = grown
             self._scores[first : first + len(new)] = [self.word_score(w) for w in new]
             places = [self._seen[w] for w in found]
-        total = self._scores[places].mean(axis=0) * min(len(found), EVIDENCE_WORDS)
+        *shares, known = self._scores[places].mean(axis=0)
+        total = np.array(shares) * min(len(found), EVIDENCE_WORDS)
         odds = np.exp(total - total.max())
         best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+        return self.languages[best], float(odds[best] / odds.sum()), float(known)
 
 
-def _log_shares(counts: DataFrame, key: str, most: int, languages: list[str]) -> dict[str, list[float]]:
-    """Smoothed log frequency per language of the ``most`` most frequent keys."""
+def _log_shares(counts: DataFrame, key: str, most: int | None, languages: list[str]) -> dict[str, list[float]]:
+    """Smoothed log frequency per language of the ``most`` most frequent keys (None: of all)."""
     columns = [F.sum(F.when(F.col("lang") == language, F.col("n")).otherwise(0)) for language in languages]
     table = counts.groupBy(key).agg(*(c.alias(f"n{i}") for i, c in enumerate(columns)), F.sum("n").alias("n"))
-    rows = table.orderBy(F.desc("n"), key).limit(most).collect()
+    rows = (table if most is None else table.orderBy(F.desc("n"), key).limit(most)).collect()
     if not rows:
         return {}
     n = np.array([[r[f"n{i}"] for i in range(len(languages))] for r in rows], float) + 0.5
     return dict(zip([r[key] for r in rows], np.log(n / n.sum(axis=0)).tolist()))
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = LABELLED_ROWS) -> LanguageModel:
-    """Learns from about ``rows`` rows that have a text and a language."""
+def learn_languages(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = LABELLED_ROWS, most_words: int | None = WORDS, most_grams: int | None = GRAMS) -> LanguageModel:
+    """Learns from about ``rows`` rows that have a text and a language.
+
+    The model keeps the ``most_words`` and ``most_grams`` most frequent words and
+    n-grams of these rows; None keeps all. It is held by the driver and by every task.
+    """
     known = labelled.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
     known = sample(known, ["text", "lang"], rows)
     found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
@@ -99,26 +111,27 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     starts = lambda n: F.when(F.length("word") + 3 > n, F.sequence(F.lit(1), F.length("word") + 3 - n)).otherwise(F.array().cast("array<int>"))
     grams = F.explode(F.flatten(F.array(*(F.transform(starts(n), lambda i, n=n: F.substring(framed, i, F.lit(n))) for n in range(1, LONGEST_GRAM + 1)))))
     counted = words.select("lang", "n", grams.alias("gram"))
-    model = LanguageModel(languages, _log_shares(words, "word", WORDS, languages), _log_shares(counted, "gram", GRAMS, languages))
+    model = LanguageModel(languages, _log_shares(words, "word", most_words, languages), _log_shares(counted, "gram", most_grams, languages))
     words.unpersist()
     return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` (0 to 1) to every row, from its whole text.
+    """Adds ``lang_pred``, ``score`` and ``known_share`` (0 to 1) to every row, from its whole text.
 
-    Null texts and texts without a letter get ``und`` and 0, and so does every text
+    ``known_share`` is the share of words that are known, whole or in parts: near 0 for
+    a text in a script that was not learned, which still gets some learned language. Null texts and texts without a letter get ``und`` and 0, and so does every text
     if the model has no language. Rows, their order of columns and repeats are kept;
     columns of the same names are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known_share double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = sent.value
         for texts in batches:
-            yield pd.DataFrame([own.predict(t) if own.languages else (UNKNOWN, 0.0) for t in texts], columns=["lang_pred", "score"])
+            yield pd.DataFrame([own.predict(t) if own.languages else (UNKNOWN, 0.0, 0.0) for t in texts], columns=["lang_pred", "score", "known_share"])
 
-    rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    rest = [c for c in docs.columns if c not in ("lang_pred", "score", "known_share")]
     judged = docs.select(*(F.col(f"`{c}`") for c in rest), predict(F.col(text)).alias("_judged"))
-    return judged.select(*(F.col(f"`{c}`") for c in rest), "_judged.lang_pred", "_judged.score")
+    return judged.select(*(F.col(f"`{c}`") for c in rest), "_judged.*")

@@ -9,6 +9,7 @@ over the documents.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,9 +26,13 @@ LABELLED_ROWS = 20_000
 FEATURES = 1 << 12
 # A text counts as this many words of evidence, so that long texts keep soft posteriors.
 EVIDENCE_WORDS = 4.0
-# Descent ends after this many steps, or once no domain's total moves by this share.
-STEPS = 25
-TOLERANCE = 1e-3
+# Descent ends once every domain's total is within this share of its target. It gives up
+# after this many steps, or when no total moves by the second share, and logs what is missing.
+STEPS = 40
+TOLERANCE = 5e-3
+STILL = 1e-4
+
+log = logging.getLogger(__name__)
 
 
 def words(text: str) -> Column:
@@ -97,15 +102,20 @@ def fit_rates(docs: DataFrame, domains: list[str], weights: dict[str, float], le
     budget = max((m / s for m, s in zip(mass, share) if s > 0), default=0.0)
     target = [s * budget for s in share]
     now = mass
+    met = lambda: all(abs(n - t) <= TOLERANCE * (t or budget) for n, t in zip(now, target))
     for _ in range(STEPS):
+        if met():
+            break
         # Residuals relative to each domain's own tokens, so that small domains
         # converge as fast as large ones.
         residual = [(n - t) / m if m else 0.0 for n, t, m in zip(now, target, mass)]
         slope = sum((F.col("posteriors")[k] * r for k, r in enumerate(residual)), F.lit(0.0))
         rated = rated.withColumn("rate", F.greatest(F.lit(float(least)), F.col("rate") - slope))
         before, now = now, totals(rated)
-        if all(abs(n - b) <= TOLERANCE * m for n, b, m in zip(now, before, mass)):
+        if all(abs(n - b) <= STILL * m for n, b, m in zip(now, before, mass)):
             break
+    if not met():
+        log.warning("domains miss their targets by these shares: %s", {d: round(n / t - 1, 4) if t else n for d, n, t in zip(domains, now, target)})
     return rated.withColumn("rate", F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(1.0))
 
 
@@ -119,6 +129,9 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], least:
     are documents of their own; null and empty texts have no tokens and are kept
     once. An empty table gives an empty result.
     """
+    if docs.isEmpty():
+        return docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"), *(F.lit(None).cast(kind).alias(name) for name, kind in (
+            ("n_tokens", "long"), ("posteriors", "map<string,double>"), ("rate", "double"), ("copies", "int"))))
     model = learn_domains(labelled)
     split = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_key"), words(text).alias("words"))
     scored = model.posteriors(split, "words", "posteriors")

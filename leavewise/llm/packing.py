@@ -27,22 +27,30 @@ def best_fit(items: Iterable[tuple[int, int, int]], capacity: int) -> list[tuple
     """
     # By room left: bins with the same bitmaps together, as they accept the same items.
     open_bins: list[dict[tuple[int, int], list[int]]] = [{} for _ in range(capacity + 1)]
+    rooms = 0  # bit r is set if some open bin has exactly r units left
     places, bins = [], 0
     for length, source, copies in items:
-        for room in range(length, capacity):
+        left, key = rooms >> length << length, None
+        while left:
+            room = (left & -left).bit_length() - 1
             key = next((k for k in open_bins[room] if not (k[0] & source or k[1] & copies)), None)
             if key is not None:
-                same = open_bins[room][key]
-                number = same.pop()
-                if not same:
-                    del open_bins[room][key]
                 break
+            left &= left - 1
+        if key is not None:
+            same = open_bins[room][key]
+            number = same.pop()
+            if not same:
+                del open_bins[room][key]
+                if not open_bins[room]:
+                    rooms ^= 1 << room
         else:
             room, key, number = capacity, (0, 0), bins
             bins += 1
         places.append((number, capacity - room))
         if room > length:
             open_bins[room - length].setdefault((key[0] | source, key[1] | copies), []).append(number)
+            rooms |= 1 << room - length
     return places
 
 

@@ -19,9 +19,10 @@ from itertools import chain
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -154,6 +155,19 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def token_count(text: str, tokenizer: str) -> Column:
+    """Number of token ids of a text column, without special tokens; 0 for null."""
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = _encoder(tokenizer)
+        for texts in batches:
+            bodies = [(t or "").encode() for t in texts]
+            yield pd.Series([len(ids) for i in range(0, len(bodies), TEXTS_AT_ONCE) for ids in encoder.encode(bodies[i : i + TEXTS_AT_ONCE])], dtype="int64")
+
+    return count(F.col(text))
+
+
 def _segment(part: int, number: int, doc_ids: list[int | None], arrays: list[np.ndarray], id_bytes: int) -> dict:
     ends = EliasFano.encode(np.cumsum([len(a) for a in arrays]))
     return {
