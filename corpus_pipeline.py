@@ -13,36 +13,56 @@ from leavewise.llm.common import read, stored
 from leavewise.llm.jobs import COPY_PERCENT, COPY_WORDS, LANGUAGE_WEIGHTS, QUALITY_THRESHOLD, pack_distinct_documents
 from leavewise.llm.language import UNKNOWN, identify_languages, learn_languages
 from leavewise.llm.mixing import repeat_to_mix
-from leavewise.llm.quality_rules import STATISTICS, learn_rules, with_statistics
+from leavewise.llm.quality_rules import learn_rules, with_statistics
 from leavewise.llm.shingle_join import one_per_group
 
+# Documents in a learned language know nearly all their words, at least in parts.
+KNOWN_SHARE = 0.3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language and fills in missing languages."""
-    judged = identify_languages(docs, learn_languages(docs))
-    known = judged.where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drops documents without a recognisable language and fills in missing languages.
+
+    These are null texts, texts without a letter and texts of which hardly any word is
+    known even in parts, as in a script that no labelled document uses. All columns
+    and repeated rows are kept; an empty table stays empty.
+    """
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "text")
+    judged = identify_languages(rows, learn_languages(docs))
+    known = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("known_share") >= KNOWN_SHARE))
+    filled = F.coalesce("_row.lang", "lang_pred").alias("lang")
+    return known.select(*(filled if c == "lang" else F.col(f"_row.`{c}`") for c in docs.columns))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality rules reject."""
+    """Drops documents that the quality rules reject.
+
+    Null and empty texts are judged as empty ones. All columns and repeated rows are kept.
+    """
     model = learn_rules(docs, read(spark, sf_dir, "labels"), "quality")
-    scored = with_statistics(docs).withColumn("_score", model.probability())
-    return scored.where(F.col("_score") >= QUALITY_THRESHOLD).drop("_score", *STATISTICS)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), "text")
+    return with_statistics(rows).where(model.probability() >= QUALITY_THRESHOLD).select("_row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
+    """Keeps one document of each group of near copies, that with the smallest id.
+
+    Of repeated rows one is kept. Texts without words are copies of nothing else.
+    """
     return one_per_group(docs, words=COPY_WORDS, percent=COPY_PERCENT)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats documents of languages that are below their target weight."""
+    """Repeats documents of languages that are below their target weight; none is dropped."""
     return repeat_to_mix(docs, docs.select("text", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places the documents in training sequences."""
+    """Places the documents in training sequences of 2,048 tokens.
+
+    Each row is a piece of a document; texts without tokens have one piece outside the
+    sequences. Repeated rows are documents of their own.
+    """
     # Near copies are gone by now; mixing has only repeated whole texts.
     return pack_distinct_documents(docs)
 
