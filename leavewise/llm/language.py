@@ -8,7 +8,6 @@ tried only while no longer one is.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,9 +28,16 @@ LONGEST_GRAM = 4
 EVIDENCE_WORDS = 20
 UNKNOWN = "und"
 
-# Numbers that are no decimal digits, such as ² and ½, are word characters but no letters.
-_NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_WORDS = re.compile(r"[^\W\d_]+")
+
+
+def letter_words(text: str | None) -> list[str]:
+    """Runs of letters in a text, lower-cased."""
+    found = _WORDS.findall(text.lower()) if text else []
+    if all(map(str.isalpha, found)):
+        return found
+    # Some hold numbers that are neither letters nor digits, such as ² and ½.
+    return "".join(c if c.isalpha() else " " for w in found for c in [*w, " "]).split()
 
 
 @dataclass
@@ -61,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, float]:
         """Most likely language, its probability and the share of known words; ``und`` and 0 without letters."""
-        found = _LETTERS.findall(text.lower()) if text else []
+        found = letter_words(text)
         if not found:
             return UNKNOWN, 0.0, 0.0
         places = [self._seen.get(w, -1) for w in found]
