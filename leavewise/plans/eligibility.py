@@ -19,7 +19,9 @@ appointment branch excludes anyone with a sabbatical of any class.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leavewise.functions.calendar import add_months_keep_end, ay_fall, ay_label, micros_since_epoch
@@ -42,21 +44,23 @@ EVENT_ORDER = (
 )
 
 
-def enriched_events(career_events: DataFrame, person_ids: DataFrame, tenure: DataFrame) -> DataFrame:
+def enriched_events(career_events: DataFrame, person_ids: DataFrame, tenure: DataFrame,
+                    carry: Sequence[str] = ()) -> DataFrame:
     """Every career event with its HR employee id and a pre-tenure flag.
 
     Events are left-joined to the distinct (faculty id, employee id) pairs and
     then to every tenure row of the faculty id, so both repeated pairs and
     repeated tenure rows multiply events. ``pre_tenure`` is 1 when the joined
     tenure decision is missing (no tenure row, or a pending one), else 0.
+    Columns of the events named in ``carry`` are kept too.
     """
     pairs = person_ids.select("fis_id", F.col("emplid").alias("eid")).distinct()
     decisions = tenure.select("fis_id", "tenure_decision")
-    events = career_events.select("fis_id", *EVENT_COLUMNS)
+    events = career_events.select("fis_id", *EVENT_COLUMNS, *carry)
     joined = events.join(pairs, "fis_id", "left").join(decisions, "fis_id", "left")
     return joined.select(
         "fis_id", "eid", *EVENT_COLUMNS,
-        F.col("tenure_decision").isNull().cast("int").alias("pre_tenure"),
+        F.col("tenure_decision").isNull().cast("int").alias("pre_tenure"), *carry,
     )
 
 
@@ -213,3 +217,51 @@ def enriched_from(sources: Sources) -> DataFrame:
 
 def eligibility_extract_of(sources: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return eligibility_extract_from(enriched_from(sources), policy)
+
+
+def eligibility_versions(sources: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every state of each faculty member's eligibility, with the time in which it held.
+
+    A state follows from the career events loaded so far. It holds from
+    ``known_from`` until ``known_until``, which is null for the present one. Loads
+    that change nothing add no version; someone who drops out for a time has a gap.
+
+    The events of one load become one row per person first, so the windows hold
+    a row for each load that touched the person, not for each event.
+    """
+    tenure_track = F.col("event_jobclass").isin(*policy.tenure_track_codes)
+    sabbatical = F.col("event_desc") == F.lit(policy.sabbatical_desc)
+    appointment = (F.col("event_desc") == F.lit(policy.appointment_desc)) & tenure_track
+    events = enriched_events(sources.career_events, sources.person_ids, sources.tenure, ["row_loaded_at"])
+    event = ordered_struct(EVENT_ORDER, ["event_begin_date", "pre_tenure"])
+    loads = events.where(F.col("fis_id").isNotNull() & (sabbatical | appointment)).groupBy("fis_id", "row_loaded_at").agg(
+        F.max(F.when(sabbatical & tenure_track, event)).alias("last"),
+        F.max(sabbatical.cast("int")).alias("any_sabbatical"),
+        F.min(F.when(appointment, event)).alias("first"),
+    )
+    by_load = Window.partitionBy("fis_id").orderBy("row_loaded_at")
+    known = loads.select(
+        "fis_id", F.col("row_loaded_at").alias("known_from"), F.max("last").over(by_load).alias("last"),
+        F.max("any_sabbatical").over(by_load).alias("any_sabbatical"), F.min("first").over(by_load).alias("first"),
+    )
+    state_of = lambda kind, anchor: F.struct(
+        F.lit(kind).alias("sabbatical"), F.col(f"{anchor}.pre_tenure"), F.col(f"{anchor}.event_begin_date"))
+    state = F.when(F.col("last").isNotNull(), state_of(1, "last")).when(
+        (F.col("any_sabbatical") == 0) & F.col("first").isNotNull(), state_of(0, "first"))
+    by_start = Window.partitionBy("fis_id").orderBy("known_from")
+    states = known.select("fis_id", "known_from", state.alias("state"))
+    changes = states.withColumn("before", F.lag("state").over(by_start)).where(~F.col("state").eqNullSafe(F.col("before")))
+    spans = changes.withColumn("known_until", F.lead("known_from").over(by_start)).where(F.col("state").isNotNull())
+
+    # From the first sabbatical without a faculty id on, no appointment is an anchor.
+    closed = events.where(F.col("fis_id").isNull() & sabbatical).select(F.min("row_loaded_at")).scalar()
+    rows = spans.select("fis_id", "known_from", "known_until", "state.*").withColumn(
+        "closed", F.when(F.col("sabbatical") == 0, closed))
+    rows = rows.where(F.col("closed").isNull() | (F.col("known_from") < F.col("closed"))).withColumns({
+        "known_until": F.least("known_until", "closed"),
+        "ay_fall": ay_fall("event_begin_date", policy.event_year_start_month),
+    })
+    return _projection(rows, policy).select(
+        "fis_id", "known_from", "known_until", "sabbatical", "pre_tenure", "event_begin_date",
+        "next_eligible_sabbatical", "application_date", "eligible_date", "eligible_apply_date",
+    )

@@ -350,3 +350,55 @@ FROM e GROUP BY window_start, event_desc"""
 FACULTY_PER_DEPARTMENT_SQL = """
 SELECT snapshot_year, deptid, CAST(count(DISTINCT eid) AS DOUBLE) AS approx_employees
 FROM personnel_snapshots GROUP BY snapshot_year, deptid"""
+
+# Starts in a common department at most 31 days apart, each the other's single closest.
+CROSSWALK_PROPOSALS_SQL = """
+WITH faculty AS (
+  SELECT fis_id AS id, CAST(event_begin_date AS DATE) AS day, dept_id AS dept FROM career_events
+  WHERE event_desc = 'Appointment' AND event_begin_date IS NOT NULL AND fis_id IS NOT NULL
+    AND fis_id NOT IN (SELECT fis_id FROM person_ids WHERE emplid IS NOT NULL AND fis_id IS NOT NULL)
+), staff AS (
+  SELECT employee_id AS id, CAST(job_effective_date AS DATE) AS day, job_dept_id AS dept FROM job_history
+  WHERE job_effective_date IS NOT NULL AND employee_id <> '0000000000'
+    AND employee_id NOT IN (SELECT emplid FROM person_ids WHERE emplid IS NOT NULL)
+), faculty_start AS (
+  SELECT DISTINCT id, day, dept FROM faculty QUALIFY day = min(day) OVER (PARTITION BY id)
+), staff_start AS (
+  SELECT DISTINCT id, day, dept FROM staff QUALIFY day = min(day) OVER (PARTITION BY id)
+), pairs AS (
+  SELECT DISTINCT f.id AS fis_id, s.id AS employee_id, f.day AS faculty_start, s.day AS hr_start,
+    CAST(abs(f.day - s.day) AS INTEGER) AS days_apart
+  FROM faculty_start f JOIN staff_start s ON f.dept = s.dept AND abs(f.day - s.day) <= 31
+), ranked AS (
+  SELECT *, rank() OVER (PARTITION BY fis_id ORDER BY days_apart) AS for_faculty,
+    count(*) OVER (PARTITION BY fis_id, days_apart) AS faculty_ties,
+    rank() OVER (PARTITION BY employee_id ORDER BY days_apart) AS for_staff,
+    count(*) OVER (PARTITION BY employee_id, days_apart) AS staff_ties
+  FROM pairs
+)
+SELECT fis_id, employee_id, faculty_start, hr_start, days_apart FROM ranked
+WHERE for_faculty = 1 AND for_staff = 1 AND faculty_ties = 1 AND staff_ties = 1
+"""
+
+# Tenure-home codes missing from the snapshot of 2023, and where their holders are in it.
+RETIRED_DEPARTMENT_CODES_SQL = """
+WITH places AS (
+  SELECT DISTINCT nullif(rtrim(eid), '') AS eid, nullif(rtrim(deptid), '') AS deptid
+  FROM personnel_snapshots WHERE snapshot_year = 2023
+), homes AS (
+  SELECT DISTINCT fis_id, nullif(rtrim(tenure_locus), '') AS tenure_locus FROM tenure
+), pairs AS (
+  SELECT DISTINCT fis_id, nullif(rtrim(emplid), '') AS eid FROM person_ids
+), holders AS (
+  SELECT DISTINCT tenure_locus, eid FROM homes LEFT JOIN pairs USING (fis_id)
+  WHERE tenure_locus IS NOT NULL AND tenure_locus NOT IN (SELECT deptid FROM places WHERE deptid IS NOT NULL)
+), placed AS (
+  SELECT tenure_locus, h.eid, deptid FROM holders h LEFT JOIN places p ON h.eid = p.eid AND deptid IS NOT NULL
+), successors AS (
+  SELECT tenure_locus, deptid, count(*) AS people FROM placed WHERE deptid IS NOT NULL GROUP BY tenure_locus, deptid
+  QUALIFY row_number() OVER (PARTITION BY tenure_locus ORDER BY count(*) DESC, deptid) = 1
+)
+SELECT tenure_locus, count(DISTINCT eid) AS holders, count(DISTINCT CASE WHEN p.deptid IS NOT NULL THEN eid END) AS placed,
+  any_value(s.deptid) AS successor, coalesce(any_value(s.people), 0) AS in_successor
+FROM placed p LEFT JOIN successors s USING (tenure_locus) GROUP BY tenure_locus
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leavewise.operators import intervals
-from leavewise.plans import absences, analytics, eligibility, leave, lookups, quality, report, review, roster
+from leavewise.plans import absences, analytics, departments, eligibility, leave, lookups, matching, quality, report, review, roster
 from leavewise.policy import DEFAULT_POLICY, Policy
 from leavewise.schemas import ELIGIBILITY_EXTRACT, LEAVE_SPELLS
 from leavewise.sources.extracts import hand_over, new_run, publish_table, read_published, work_folder
@@ -246,6 +246,28 @@ def first_sabbatical_wait(spark: SparkSession, root: str, at: str = _first_run(D
     return absences.first_sabbatical_wait(Sources(spark, root).career_events, at)
 
 
+def eligibility_statements(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """For each person on the roster, the events and leave behind their next eligible year."""
+    sources, p = Sources(spark, root), _policy(year)
+    extract = eligibility.eligibility_extract_of(sources, p).checkpoint()
+    spells = spells_of(sources, p).checkpoint()
+    active = roster.active_roster(extract, sources, p).checkpoint()
+    relevant = leave.relevant_leave(spells, active, sources.hr_personal, p)
+    final = roster.final_roster(active, leave.leave_summary(relevant, p), sources, p)
+    return review.statements(final, extract, spells, relevant, sources)
+
+
+# --- departments ------------------------------------------------------------------
+
+def sabbatical_plan(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return departments.sabbatical_plan(final_roster_of(Sources(spark, root), _policy(year)), _policy(year))
+
+
+def retired_department_codes(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    s = Sources(spark, root)
+    return departments.retired_codes(s.tenure, s.person_ids, s.personnel(year))
+
+
 # --- career events ---------------------------------------------------------------
 
 def event_academic_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -275,6 +297,10 @@ def eligibility_as_of_load(spark: SparkSession, root: str, at: str = "2015-06-30
     return eligibility.eligibility_extract_of(s.with_table("career_events", loaded))
 
 
+def eligibility_versions(spark: SparkSession, root: str) -> DataFrame:
+    return eligibility.eligibility_versions(Sources(spark, root))
+
+
 # --- job history and leave ---------------------------------------------------------
 
 def current_job_status(spark: SparkSession, root: str, at: str = "2023-11-01 00:00:00") -> DataFrame:
@@ -362,6 +388,12 @@ def missing_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     return quality.missing_crosswalk(s.career_events, s.person_ids)
 
 
+def crosswalk_proposals(spark: SparkSession, root: str, days: int = 31) -> DataFrame:
+    """Likely employee ids of faculty without one, for starts at most ``days`` apart."""
+    s = Sources(spark, root)
+    return matching.crosswalk_proposals(s.career_events, s.person_ids, s.job_history, days)
+
+
 def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return quality.crosswalk_conflicts(Sources(spark, root).person_ids)
 
