@@ -4,7 +4,8 @@ Every vector is projected on a number of random lines, and each line keeps its
 projections in a sorted array. A query opens a window around its own projection on
 every line. Vectors found in the windows of enough lines collide with the query and
 are verified exactly. While too few have been verified, all windows are widened
-(virtual rehashing).
+(virtual rehashing). Vectors of very different lengths are searched apart, as one long
+vector would otherwise hide the differences among the others.
 """
 
 from __future__ import annotations
@@ -27,13 +28,55 @@ VERIFIED_PER_RESULT = 10
 # Half a first window, in standard deviations of a line, and its growth at each step.
 FIRST_WINDOW = 1.6
 WIDENING = 1.1
+# Vectors are searched together if their lengths differ by less than this factor.
+LENGTH_RATIO = 1.25
+
+
+def search_lengths(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each query, positions and inner products of the nearest vectors found.
+
+    Every group of vectors of similar length has windows of its own, and the best of
+    all groups are merged. Groups so small that windows would end up holding them whole
+    are verified together.
+    """
+    largest = np.abs(vectors).max(axis=1)
+    lengths = np.log(largest) + np.log(((vectors / largest[:, None]) ** 2).sum(axis=1)) / 2
+    group = ((lengths.max() - lengths) / np.log(LENGTH_RATIO)).astype(int)
+    _, group, sizes = np.unique(group, return_inverse=True, return_counts=True)
+    large = sizes >= VERIFIED_PER_RESULT * k
+    members = [np.flatnonzero(group == g) for g in np.flatnonzero(large)]
+    found = [search_windows(queries, query_ids, vectors[at], ids[at], k) for at in members]
+    if not large.all():
+        at = np.flatnonzero(~large[group])
+        few, few_ids = vectors[at], ids[at]
+        members.append(at)
+        found.append([verify(query, few, few_ids, np.flatnonzero(few_ids != query_id), k) for query, query_id in zip(queries, query_ids)])
+    out = []
+    for per_group in zip(*found):
+        at = np.concatenate([own[places] for own, (places, _) in zip(members, per_group)])
+        scores = np.concatenate([scores for _, scores in per_group])
+        top = best(scores, ids[at], k)
+        out.append((at[top], scores[top]))
+    return out
+
+
+def verify(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, found: np.ndarray, k: int, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best of the positions ``found`` and their exact scores; ``room`` holds the copied rows."""
+    rows = np.take(vectors, found, axis=0, out=None if room is None else room[: len(found)], mode="clip")
+    # einsum adds in one fixed order, so a pair's score does not depend on its block.
+    scores = np.einsum("ij,j->i", rows, query)
+    top = best(scores, ids[found], k)
+    return found[top], scores[top]
 
 
 def search_windows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, positions and inner products of the nearest vectors found."""
+    """The search of :func:`search_lengths` in one group of vectors."""
     # One more component makes all norms equal, so the largest product is the nearest.
-    squares = (vectors**2).sum(axis=1)
-    filled = np.column_stack((vectors, np.sqrt(np.maximum(squares.max() - squares, 0))))
+    # Scaled numbers have squares within the range of doubles.
+    scaled = vectors / np.abs(vectors).max()
+    asked = queries / np.abs(queries).max(axis=1)[:, None]
+    squares = (scaled**2).sum(axis=1)
+    filled = np.column_stack((scaled, np.sqrt(np.maximum(squares.max() - squares, 0))))
     lines = np.random.default_rng(3).standard_normal((LINES, filled.shape[1]))
     projected = filled @ lines.T
     order = np.argsort(projected, axis=0, kind="stable").T
@@ -42,8 +85,8 @@ def search_windows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
     places = np.empty(order.shape, np.uint16 if len(vectors) < 1 << 16 else np.uint32)
     np.put_along_axis(places, order, np.arange(len(vectors), dtype=places.dtype)[None, :], axis=1)
     spread = projected.std(axis=0) + 1e-12
-    norms = np.sqrt((queries**2).sum(axis=1))
-    centres = (queries * (np.sqrt(squares.max()) / norms)[:, None]) @ lines[:, :-1].T
+    norms = np.sqrt((asked**2).sum(axis=1))
+    centres = (asked * (np.sqrt(squares.max()) / norms)[:, None]) @ lines[:, :-1].T
 
     @lru_cache(maxsize=None)
     def windows(step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,11 +108,7 @@ def search_windows(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarr
             found = np.flatnonzero(inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= needed)
             if len(found) >= enough or (low == 0).all() and (high == len(vectors)).all():
                 break
-        found = found[ids[found] != query_id]
-        # einsum adds in one fixed order, so a pair's score does not depend on its block.
-        scores = np.einsum("ij,j->i", np.take(vectors, found, axis=0, out=taken[: len(found)], mode="clip"), query)
-        top = best(scores, ids[found], k)
-        out.append((found[top], scores[top]))
+        out.append(verify(query, vectors, ids, found[ids[found] != query_id], k, taken))
     return out
 
 
@@ -86,4 +125,4 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = 20, id_column: str = "
     rows = vectors.where(usable(id_column, vector)).where(~zero).select(
         F.col(id_column).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")
     )
-    return search_blocks(rows, F.col("vec_id") % every == 0, k, search_windows, "double")
+    return search_blocks(rows, F.col("vec_id") % every == 0, k, search_lengths, "double")

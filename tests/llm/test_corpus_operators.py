@@ -18,7 +18,7 @@ from leavewise.llm.common import fold, read
 from leavewise.llm.language import identify_languages, learn_languages
 from leavewise.llm.maxscore import search_postings, top_products
 from leavewise.llm.mixing import mix
-from leavewise.llm.neighbours import nearest
+from leavewise.llm.neighbours import nearest, search_lengths
 from leavewise.llm.packing import best_fit, pack
 from leavewise.llm.quality_rules import learn_rules, with_statistics
 from leavewise.llm.sharding import cut_points, shard_by_size, smallest_capacity
@@ -228,6 +228,22 @@ def test_neighbours_reach_the_recall_and_exact_scores(spark):
     assert nearest(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.5, 100.0])
+def test_neighbours_are_found_among_vectors_of_unequal_lengths(spread):
+    random = np.random.default_rng(7)
+    vectors = random.standard_normal((6_000, 32)) * np.exp(spread * random.standard_normal((6_000, 1)).clip(-3, 3))
+    ids = np.arange(len(vectors))
+    asked = ids[::100]
+    found = search_lengths(vectors[asked], asked, vectors, ids, 20)
+    hits = 0
+    for q, (places, scores) in zip(asked, found):
+        products = vectors @ vectors[q]
+        products[q] = -np.inf
+        assert len(places) == 20 and q not in places and np.allclose(scores, products[places])
+        hits += len(set(places) & set(np.argsort(-products, kind="stable")[:20]))
+    assert hits >= 0.9 * 20 * len(asked)
+
+
 def test_elias_fano_selects_every_value():
     draw = np.random.default_rng(6)
     for values in ([], [0], [7] * 200, np.cumsum(draw.integers(0, 5_000, 1_000)), [1, 2, 1 << 31]):
