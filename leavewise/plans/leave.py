@@ -7,6 +7,8 @@ each count, exactly as the job history records them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,18 +65,19 @@ def leave_spells(job_history: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def relevant_leave(spells: DataFrame, roster: DataFrame, names: DataFrame,
-                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                   policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """Spells of roster members that count against them.
 
     A spell counts when it is closed (not in the open year), is not in bucket 0
     (a missing bucket counts), and starts no earlier than the calendar year in
     which the person's anchor event ended; a missing anchor end year admits
     every spell. Each spell is repeated for every name and every roster row of
-    the employee; nothing is de-duplicated.
+    the employee; nothing is de-duplicated. ``by`` names further columns of the
+    roster to keep, such as its year.
     """
     spells = normalize_text(spells)
     names = normalize_text(names.select(F.col("employee_id").alias("eid"), "employee_name"))
-    anchors = roster.select("eid", F.col("expire_year").alias("latest_sabbatical_expire_year"))
+    anchors = roster.select(*by, "eid", F.col("expire_year").alias("latest_sabbatical_expire_year"))
     kept = spells.where(
         differs("rounded_annual_rate", 0.0) & differs("expire_year", policy.open_year)
     )
@@ -83,10 +86,10 @@ def relevant_leave(spells: DataFrame, roster: DataFrame, names: DataFrame,
     )
     named = null_safe_join(with_anchor, names, ["eid"], "left")
     named = named.withColumn("active_leave", flag_equals("expire_year", policy.open_year))
-    return named.select(*RELEVANT_LEAVE_COLUMNS)
+    return named.select(*by, *RELEVANT_LEAVE_COLUMNS)
 
 
-def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """Total relevant leave per employee, in days, years and half-year buckets.
 
     The total sums every relevant row of the employee (multiplied rows
@@ -95,11 +98,11 @@ def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     """
     # One aggregation per employee: the total and the set of its names (a
     # struct keeps a missing name as a member), then one row per name.
-    per = relevant.groupBy("eid").agg(
+    per = relevant.groupBy(*by, "eid").agg(
         total_days("duration_days").alias("total_days_on_leave"),
         F.collect_set(F.struct("employee_name")).alias("_names"),
     )
-    summary = per.select("eid", F.explode("_names.employee_name").alias("employee_name"),
+    summary = per.select(*by, "eid", F.explode("_names.employee_name").alias("employee_name"),
                          "total_days_on_leave")
     summary = summary.withColumn(
         "annual_rate", annual_rate("total_days_on_leave", policy.days_per_year)
@@ -108,4 +111,4 @@ def leave_summary(relevant: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
         "rounded_annual_rate": total_bucket("annual_rate"),
         "accrued_leave": F.lit(1),
     })
-    return summary.select(*LEAVE_SUMMARY_COLUMNS)
+    return summary.select(*by, *LEAVE_SUMMARY_COLUMNS)

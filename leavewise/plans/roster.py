@@ -10,11 +10,16 @@ November cutoff.
 
 Lookups are joined as SAS-style left joins: every match multiplies rows,
 missing keys match each other, and identical output rows are kept once.
+
+Both rosters can be built for all years at once: with ``by=["snapshot_year"]`` the year
+becomes a column of the result and part of every join key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leavewise.functions.calendar import ay_label, midnight, semester
@@ -27,56 +32,64 @@ from leavewise.schemas import ACTIVE_ROSTER_COLUMNS, FINAL_ROSTER_COLUMNS
 from leavewise.sources.tables import Sources
 
 
-def active_roster(extract: DataFrame, sources: Sources, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Active faculty of the extract, enriched and rolled forward to the snapshot year."""
+def _snapshots(sources: Sources, policy: Policy, by: Sequence[str]) -> tuple[Column, DataFrame, DataFrame]:
+    """The year as a column, and the appointments and personnel of that year, or of all."""
+    if by:
+        return F.col("snapshot_year"), sources.table("appointment_snapshots"), sources.table("personnel_snapshots")
     year = policy.snapshot_year
-    appts = sources.appointments(year)
-    personnel = sources.personnel(year)
+    return F.lit(year), sources.appointments(year), sources.personnel(year)
+
+
+def active_roster(extract: DataFrame, sources: Sources, policy: Policy = DEFAULT_POLICY,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """Active faculty of the extract, enriched and rolled forward to the snapshot year."""
+    year, appts, personnel = _snapshots(sources, policy, by)
     extract = normalize_text(extract)
 
     # Active employees and their admin flag come from one pass over the year's
     # appointments (one row per employee, so the inner join never multiplies).
-    flags = lookups.appointment_flags(appts, policy).where(F.col("active") == 1).drop("active")
+    flags = lookups.appointment_flags(appts, policy, by).where(F.col("active") == 1).drop("active")
     rows = null_safe_join(extract, flags, ["eid"], "inner")
 
     names = normalize_text(sources.hr_personal.select(F.col("employee_id").alias("eid"), "employee_name"))
     rows = null_safe_join(rows, names, ["eid"], "left")
-    homes = lookups.tenure_home(sources.tenure, personnel, policy)
+    # People without a tenure row must not match the names of a missing department.
+    homes = lookups.tenure_departments(sources.tenure, policy).withColumn("_home", F.lit(1))
     rows = null_safe_join(rows, homes, ["fis_id"], "left")
+    spellings = lookups.department_names(personnel, by).withColumn("_home", F.lit(1))
+    rows = null_safe_join(rows, spellings, [*by, "deptid", "_home"], "left")
     crosswalk = normalize_text(lookups.person_crosswalk(sources.person_ids))
     rows = null_safe_join(rows.drop("fis_id"), crosswalk, ["eid"], "left")
 
-    overdue = F.coalesce(F.lit(year) - F.col("ay_fall") >= F.lit(policy.overdue_years), F.lit(False))
+    overdue = F.coalesce(year - F.col("ay_fall") >= F.lit(policy.overdue_years), F.lit(False))
     rows = rows.withColumns({
         "prior_sabbatical_flag": F.col("sabbatical"),
         "next_eligible_sabbatical_old": F.col("next_eligible_sabbatical"),
         "application_date_old": F.col("application_date"),
-        "next_eligible_sabbatical_ay": F.when(overdue, ay_label(F.lit(year + 1)))
+        "next_eligible_sabbatical_ay": F.when(overdue, ay_label(year + 1))
         .otherwise(F.col("next_eligible_sabbatical")),
-        "application_ay": F.when(overdue, ay_label(F.lit(year)))
+        "application_ay": F.when(overdue, ay_label(year))
         .otherwise(F.col("application_date")),
         "eligible_in_current_ay": overdue.cast("int"),
     })
-    return rows.select(*ACTIVE_ROSTER_COLUMNS).distinct()
+    return rows.select(*by, *ACTIVE_ROSTER_COLUMNS).distinct()
 
 
 def final_roster(roster: DataFrame, summary: DataFrame, sources: Sources,
-                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                 policy: Policy = DEFAULT_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """The published roster of the snapshot year."""
-    year = policy.snapshot_year
-    appts = sources.appointments(year)
-    personnel = sources.personnel(year)
+    year, appts, personnel = _snapshots(sources, policy, by)
 
-    accrued = summary.select("eid", "accrued_leave").distinct()
-    divisions = lookups.department_divisions(personnel).select(
-        "deptid", "asdiv", "collegedesc", "divisiondesc").distinct()
-    institution = lookups.institution_flags(personnel)
-    rank = lookups.primary_rank(appts, policy).select("eid", "jobcode", "jobtitle").distinct()
+    accrued = summary.select(*by, "eid", "accrued_leave").distinct()
+    divisions = lookups.department_divisions(personnel, by).select(
+        *by, "deptid", "asdiv", "collegedesc", "divisiondesc").distinct()
+    institution = lookups.institution_flags(personnel, by)
+    rank = lookups.primary_rank(appts, policy, by).select(*by, "eid", "jobcode", "jobtitle").distinct()
 
-    rows = null_safe_join(roster, accrued, ["eid"], "left")
-    rows = null_safe_join(rows, divisions, ["deptid"], "left")
-    rows = null_safe_join(rows, institution, ["eid"], "left")
-    rows = null_safe_join(rows, rank, ["eid"], "left")
+    rows = null_safe_join(roster, accrued, [*by, "eid"], "left")
+    rows = null_safe_join(rows, divisions, [*by, "deptid"], "left")
+    rows = null_safe_join(rows, institution, [*by, "eid"], "left")
+    rows = null_safe_join(rows, rank, [*by, "eid"], "left")
 
     cutoff = midnight(year, policy.cutoff_month, policy.cutoff_day)
     season = semester("event_begin_date", policy.event_year_start_month, when_null=None)
@@ -86,7 +99,7 @@ def final_roster(roster: DataFrame, summary: DataFrame, sources: Sources,
         "next_sabbatical_semester": season,
         "eligible_to_apply_flag": less_than("eligible_apply_date", cutoff).cast("int"),
     })
-    return rows.select(*FINAL_ROSTER_COLUMNS).distinct()
+    return rows.select(*by, *FINAL_ROSTER_COLUMNS).distinct()
 
 
 def roster_duplicate_audit(final: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leavewise import queries
-from leavewise.plans import eligibility, leave, roster
+from leavewise.plans import eligibility, leave, report, roster
 from leavewise.policy import DEFAULT_POLICY
 from leavewise.sources.tables import Sources
 
@@ -104,3 +104,9 @@ def test_department_history_shuffles_twice(spark):
     plan = _plan(queries.department_history(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "SinglePartition" not in plan
+
+
+def test_roster_of_many_years_is_one_plan(spark):
+    sources = Sources(spark, data_dir("sf0.001"))
+    joins = [_plan(report.multi_year_roster(sources, years)).count("Join") for years in ([2022, 2023], list(range(2004, 2024)))]
+    assert joins[0] == joins[1]
