@@ -179,3 +179,10 @@ def test_statements_list_all_events_and_mark_the_anchor(spark, scale):
         assert entries == sorted(set(entries), key=order)
         assert any(e[5] == "ANCHOR" for e in entries)
         assert all((e[5] == "COUNTED") == ((eid, e[0], e[1]) in counted) for e in entries if e[2] == "Unpaid leave")
+
+
+def test_empty_sources_give_empty_results(spark, tmp_path):
+    for name in SOURCE_SCHEMAS:
+        table(spark, name, []).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name in ("sabbatical_plan", "eligibility_statements", "eligibility_versions", *SQL):
+        assert getattr(queries, name)(spark, str(tmp_path)).count() == 0, name
