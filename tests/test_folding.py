@@ -43,6 +43,12 @@ def test_folded_join_unfolds_to_the_plain_join(staff, names):
     assert folded.agg(F.sum(row_count(folded))).first()[0] == plain.count()
 
 
+def test_folded_table_is_numbered_by_the_rows_it_stands_for(staff, names):
+    rows = number_table(fold_join(staff, names, ["dept"], "name"), [F.col("id").desc()], "n").collect()
+    assert [r["n"] for r in rows] == list(range(1, 7))
+    assert [r["id"] for r in rows] == [4, 3, 2, 2, 1, 1]
+
+
 @pytest.mark.parametrize("build", [
     lambda s: queries.final_roster_of(s, DEFAULT_POLICY),
     report.multi_year_roster,
