@@ -57,3 +57,12 @@ def test_no_shuffle_after_department_matches_are_written_out(spark, build):
     plan = _plan(build(Sources(spark, data_dir("odd"))))
     assert "Generate explode" in plan
     assert "Exchange" not in plan.split("Generate explode")[0]
+
+
+def test_checked_roster_is_the_same_from_a_folded_one(spark):
+    folded = queries.folded_roster_of(Sources(spark, data_dir("odd")), DEFAULT_POLICY).checkpoint()
+    plain = unfolded(folded).select(*FINAL_ROSTER_COLUMNS)
+    decisions = plain.groupBy("eid").agg(F.max("jobtitle").alias("jobtitle"))
+    (checked, unused), (expected, expected_unused) = (review.apply_decisions(f, decisions) for f in (folded, plain))
+    assert_same_rows(rows_of(unfolded(checked).select(*expected.columns)), rows_of(expected))
+    assert_same_rows(rows_of(unused), rows_of(expected_unused))
