@@ -59,6 +59,21 @@ def test_no_shuffle_after_department_matches_are_written_out(spark, build):
     assert "Exchange" not in plan.split("Generate explode")[0]
 
 
+def test_restatement_compares_combinations_of_matches(spark):
+    sources = Sources(spark, data_dir("sf0.001"))
+    # Made-up change: another name and another division of people without a department.
+    personnel = sources.table("personnel_snapshots")
+    changed = personnel.where("deptid is null").limit(1).withColumns({"deptname": F.lit("NEW NAME"), "divisiondesc": F.lit("NEW DIVISION")})
+    other = sources.with_table("personnel_snapshots", personnel.where("deptid is not null or divisiondesc like '%S'").union(
+        changed.withColumn("snapshot_year", F.lit(2023))))
+    folded = [queries.folded_roster_of(s, DEFAULT_POLICY) for s in (sources, other)]
+    reported, current = (rows_of(unfolded(f).select(*FINAL_ROSTER_COLUMNS)) for f in folded)
+    change = review.restatement(*folded)
+    assert reported - current or current - reported
+    assert_same_rows(rows_of(change.where("change = 'WITHDRAWN'").drop("change")), reported - current)
+    assert_same_rows(rows_of(change.where("change = 'NEW'").drop("change")), current - reported)
+
+
 def test_checked_roster_is_the_same_from_a_folded_one(spark):
     folded = queries.folded_roster_of(Sources(spark, data_dir("odd")), DEFAULT_POLICY).checkpoint()
     plain = unfolded(folded).select(*FINAL_ROSTER_COLUMNS)
