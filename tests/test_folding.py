@@ -81,3 +81,11 @@ def test_checked_roster_is_the_same_from_a_folded_one(spark):
     (checked, unused), (expected, expected_unused) = (review.apply_decisions(f, decisions) for f in (folded, plain))
     assert_same_rows(rows_of(unfolded(checked).select(*expected.columns)), rows_of(expected))
     assert_same_rows(rows_of(unused), rows_of(expected_unused))
+
+
+def test_counting_repeated_employees_reads_only_their_ids(spark, tmp_path):
+    spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 2)], "eid string, other int").write.parquet(str(tmp_path / "roster"))
+    audit = duplicate_audit(spark.read.parquet(str(tmp_path / "roster")), "eid")
+    assert rows_of(audit.select("eid", "other", "count")) == Counter([("a", 1, 2), ("a", 2, 2)])
+    plan = _plan(audit.agg(F.count(F.lit(1)), F.countDistinct("eid")))
+    assert "other" not in plan
