@@ -59,6 +59,11 @@ def test_no_shuffle_after_department_matches_are_written_out(spark, build):
     assert "Exchange" not in plan.split("Generate explode")[0]
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_no_roster_row_occurs_twice(spark, scale):
+    assert set(rows_of(queries.final_roster_of(Sources(spark, data_dir(scale)), DEFAULT_POLICY)).values()) == {1}
+
+
 def test_restatement_compares_combinations_of_matches(spark):
     sources = Sources(spark, data_dir("sf0.001"))
     # Made-up change: another name and another division of people without a department.
