@@ -31,8 +31,10 @@ END_ID = 2
 SEGMENT_IDS = 2_000_000
 # One of this many high bits' positions is kept for select.
 SELECT_STEP = 64
-# Words remembered by one worker; then it starts anew.
+# Words remembered by one worker; then it starts anew. Steps that only count tokens
+# remember fewer, as their workers go on to other steps with the words in memory.
 CACHED_WORDS = 2_000_000
+COUNTED_WORDS = 200_000
 TEXTS_AT_ONCE = 256
 
 SEGMENT_SCHEMA = (
@@ -98,8 +100,8 @@ class WordEncoder:
     special, and lower-casing would make one of the others.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, most_words: int = CACHED_WORDS):
+        self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
@@ -130,7 +132,7 @@ class WordEncoder:
         lower = [text.lower() for text in texts]
         special = {i for i, text in enumerate(lower) if any(s in text for s in self.special)}
         split = [[] if i in special else text.split() for i, text in enumerate(lower)]
-        if len(self.places) > CACHED_WORDS:
+        if len(self.places) > self.most_words:
             self._clear()
         new = set(chain.from_iterable(split)).difference(self.places)
         plain = [w for w in new if w.decode().isalpha()]
@@ -150,9 +152,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
+def _encoder(path: str, most_words: int = CACHED_WORDS) -> WordEncoder:
     """One encoder per worker process; it keeps its words from task to task."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_words)
 
 
 def token_count(text: str, tokenizer: str) -> Column:
@@ -160,7 +162,7 @@ def token_count(text: str, tokenizer: str) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(tokenizer)
+        encoder = _encoder(tokenizer, COUNTED_WORDS)
         for texts in batches:
             bodies = [(t or "").encode() for t in texts]
             yield pd.Series([len(ids) for i in range(0, len(bodies), TEXTS_AT_ONCE) for ids in encoder.encode(bodies[i : i + TEXTS_AT_ONCE])], dtype="int64")

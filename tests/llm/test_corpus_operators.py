@@ -23,7 +23,7 @@ from leavewise.llm.packing import best_fit, pack
 from leavewise.llm.quality_rules import learn_rules, with_statistics
 from leavewise.llm.sharding import cut_points, shard_by_size, smallest_capacity
 from leavewise.llm.shingle_join import divide_skip, link_documents, one_per_group, shingles
-from leavewise.llm.token_files import EliasFano, default_tokenizer, read_token_table, write_token_table
+from leavewise.llm.token_files import EliasFano, WordEncoder, default_tokenizer, read_token_table, write_token_table
 from leavewise.llm.url_filter import judge_urls
 
 # Made-up rows: null, empty and repeated ones, ties, and columns that clash with
@@ -270,6 +270,16 @@ def test_token_table_round_trip(spark, odd, tmp_path):
         start += len(ids)
 
 
+def test_word_encoder_forgets_words_beyond_its_limit():
+    texts = [f"the cat {chr(97 + i % 26)}{chr(97 + i // 26)}x sat".encode() for i in range(400)]
+    whole, small = WordEncoder(default_tokenizer()), WordEncoder(default_tokenizer(), most_words=50)
+    for i in range(0, len(texts), 20):
+        some = texts[i : i + 20]
+        assert [a.tolist() for a in small.encode(some)] == [a.tolist() for a in whole.encode(some)]
+        assert len(small.places) <= 50 + 23
+    assert len(whole.places) == 403
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     assert best_fit([(6, 1, 0), (5, 2, 0), (4, 1, 0), (4, 2, 0)], 10) == [(0, 0), (1, 0), (1, 5), (0, 6)]
     assert best_fit([(3, 1, 1), (3, 2, 1), (3, 4, 2)], 10) == [(0, 0), (1, 0), (0, 3)]
