@@ -114,9 +114,8 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in sequences of 2,048 words, without near copies or repeated sources in one."""
     docs = read(spark, root, "documents")
     linked = link_documents(docs, words=COPY_WORDS, percent=COPY_PERCENT)
-    groups = linked.select(F.col("doc_id").alias("of_id"), "text_key", "group_key").dropDuplicates(["of_id", "text_key"])
-    words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
-    rows = docs.select("doc_id", "source", words.alias("n_words"), F.xxhash64("text").alias("same_text"))
+    groups = linked.select(F.col("doc_id").alias("of_id"), "text_key", "n_words", "group_key").dropDuplicates(["of_id", "text_key"])
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("same_text"))
     same = rows["doc_id"].cast("long").eqNullSafe(groups["of_id"]) & rows["same_text"].eqNullSafe(groups["text_key"])
     # Stored, as packing counts the rows before it reads them.
     return pack(stored(rows.join(groups, same, "left").select("doc_id", "source", "n_words", "group_key")), "n_words", copies="group_key")

@@ -18,11 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import merge
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import log2
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +38,7 @@ COMMON_PERCENT = 10
 PART_SETS = 1_000
 PART_SHINGLES = 1_000_000
 
+TEXTS_AT_ONCE = 32
 _SLICE = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x2545F4914F6CDD1B)
@@ -63,10 +63,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word; A-Z count as a-z, words end at ASCII white space."""
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and where it begins; A-Z count as a-z, words end at ASCII white space."""
     values, is_space, powers, inverses = _tables()
-    data, found, start = np.frombuffer(text, np.uint8), [], 0
+    data, found, begins, start = np.frombuffer(text, np.uint8), [], [], 0
     while start < len(data):
         part = data[start : start + _SLICE]
         if start + len(part) < len(data):
@@ -78,6 +78,7 @@ def word_hashes(text: bytes) -> np.ndarray:
                     piece = values[data[at : min(at + _SLICE, end)]]
                     total = _mix(np.array([total + (piece * powers[: len(piece)]).sum(dtype=np.uint64)]))[0]
                 found.append(np.array([total], np.uint64))
+                begins.append(np.array([start]))
                 start = end
                 continue
             part = part[: spaces[-1] + 1]
@@ -85,20 +86,38 @@ def word_hashes(text: bytes) -> np.ndarray:
         edges = np.flatnonzero(np.diff(np.concatenate(([True], space, [True]))))
         sums = np.concatenate(([np.uint64(0)], np.cumsum(values[part] * powers[: len(part)], dtype=np.uint64)))
         found.append(_mix((sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]))
+        begins.append(edges[::2] + start)
         start += len(part)
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return np.concatenate([*found, np.empty(0, np.uint64)]), np.concatenate([*begins, np.empty(0, np.int64)])
+
+
+def _ngrams(hashed: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row."""
+    total = np.full(max(len(hashed) - size + 1, 0), np.uint64(size))
+    for i in range(size if len(total) else 0):
+        total = _mix(total + hashed[i : len(total) + i])
+    return total.view(np.int64)
+
+
+def shingle_sets(texts: list[str | None], words: int = WORDS) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, its number of words and the result of :func:`shingles`.
+
+    Texts are hashed some at a time, as most are short.
+    """
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        bodies = [(t or "").encode("utf-8", "surrogatepass") for t in texts[start : start + TEXTS_AT_ONCE]]
+        hashed, begins = word_hashes(b" ".join(bodies))
+        cuts = np.searchsorted(begins, np.cumsum([0, *(len(b) + 1 for b in bodies)])).tolist()
+        runs = _ngrams(hashed, words)
+        for low, high in pairwise(cuts):
+            n = high - low
+            found = np.sort(runs[low : high - words + 1] if n >= words else _ngrams(hashed[low:high], n) if n else runs[:0])
+            yield n, found[np.append(True, found[1:] != found[:-1])] if n else found
 
 
 def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of the word n-grams; of a shorter text, one for all its words."""
-    hashed = word_hashes((text or "").encode("utf-8", "surrogatepass"))
-    size = min(words, len(hashed))
-    if not size:
-        return np.empty(0, np.int64)
-    total = np.full(len(hashed) - size + 1, np.uint64(size))
-    for i in range(size):
-        total = _mix(total + hashed[i : len(hashed) - size + 1 + i])
-    return np.unique(total.view(np.int64))
+    return next(shingle_sets([text], words))[1]
 
 
 def _arrow_lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -123,11 +142,11 @@ def _sets(words: int, percent: int):
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                found = [shingles(t.as_py(), words) for t in part.column(1)]
+                counts, found = zip(*shingle_sets(part.column(1).to_pylist(), words))
                 keys = [int(_mix(f.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) if len(f) else None for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(2), pa.array([len(f) for f in found], pa.int64()), pa.array(keys, pa.int64()), _arrow_lists([_shown(f, percent) for f in found])],
-                    ["doc_id", "text_key", "n_shingles", "set_key", "shown"],
+                    [part.column(0), part.column(2), pa.array(counts, pa.int64()), pa.array([len(f) for f in found], pa.int64()), pa.array(keys, pa.int64()), _arrow_lists([_shown(f, percent) for f in found])],
+                    ["doc_id", "text_key", "n_words", "n_shingles", "set_key", "shown"],
                 )
 
     return run
@@ -181,11 +200,12 @@ def divide_skip(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
 
 
 def _search_block(words: int, percent: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("set_key")
-        keys = block["set_key"].to_numpy()
-        links = divide_skip([shingles(t, words) for t in block["text"]], percent)
-        return pd.DataFrame({"a": [keys[i] for i, _ in links], "b": [keys[j] for _, j in links]}, dtype="int64")
+    def run(block: pa.Table) -> pa.Table:
+        # One text of each set.
+        texts = dict(zip(block["set_key"].to_pylist(), block["text"].to_pylist()))
+        keys = list(texts)
+        links = divide_skip([found for _, found in shingle_sets(list(texts.values()), words)], percent)
+        return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()), "b": pa.array([keys[j] for _, j in links], pa.int64())})
 
     return run
 
@@ -194,7 +214,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
     Returns, for each row of ``docs``: id, ``text_key`` (hash of the text),
-    ``n_shingles``, ``component_id``, the smallest id reachable by links, and
+    ``n_words``, ``n_shingles``, ``component_id``, the smallest id reachable by links, and
     ``group_key``, which names the group also where no row of it has an id. A text
     without words has no n-grams, is linked with nothing and has a null ``group_key``;
     repeated rows and copies are linked; a row with a null id has a null component
@@ -202,7 +222,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    schema = "doc_id long, text_key long, n_shingles long, set_key long, shown array<long>"
+    schema = "doc_id long, text_key long, n_words long, n_shingles long, set_key long, shown array<long>"
     sets = stored(texts.mapInArrow(_sets(words, percent), schema))
 
     # The inverted lists that more than one distinct set is in, and each set's shortest.
@@ -239,14 +259,14 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         .where("other != part OR parts = 1")
         .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_key", "text")
     )
-    links = gathered.groupBy("block", "low", "high").applyInPandas(_search_block(words, percent), "a long, b long")
+    links = gathered.groupBy("block", "low", "high").applyInArrow(_search_block(words, percent), "a long, b long")
     groups = connected_components(links).select(F.col("node").alias("set_key"), "component")
 
     least = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     joined = least.join(groups, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
     lowest = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     named = joined.join(lowest, "component").select("set_key", "component_id", F.col("component").alias("group_key"))
-    return sets.join(named, "set_key", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key")
+    return sets.join(named, "set_key", "left").select("doc_id", "text_key", "n_words", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_key")
 
 
 def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:

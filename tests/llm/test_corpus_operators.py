@@ -22,7 +22,7 @@ from leavewise.llm.neighbours import nearest, search_lengths
 from leavewise.llm.packing import best_fit, pack
 from leavewise.llm.quality_rules import learn_rules, with_statistics
 from leavewise.llm.sharding import cut_points, shard_by_size, smallest_capacity
-from leavewise.llm.shingle_join import divide_skip, link_documents, one_per_group, shingles
+from leavewise.llm.shingle_join import divide_skip, link_documents, one_per_group, shingle_sets, shingles
 from leavewise.llm.token_files import EliasFano, WordEncoder, default_tokenizer, read_token_table, write_token_table
 from leavewise.llm.url_filter import judge_urls
 
@@ -183,6 +183,16 @@ def test_words_longer_than_a_slice_and_long_texts():
     assert len(shingles(" ".join(words))) == len(words) - 3
 
 
+def test_texts_hashed_together_have_their_own_words_and_shingles(spark, odd):
+    texts = [None, "", " ", "one", "One\ttwo ", "\n a b c d", "a b c d", "x" * ((1 << 20) + 5), "é ü\u00a0ß a b c d e"] * 5
+    together = list(shingle_sets(texts))
+    assert [n for n, _ in together] == [len((t or "").encode().split()) for t in texts]
+    assert all((found == shingles(t)).all() and len(found) == len(shingles(t)) for t, (_, found) in zip(texts, together, strict=True))
+    counted = link_documents(odd).select("text_key", "n_words").distinct().collect()
+    plain = odd.select(F.xxhash64("text").alias("text_key"), F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), "")).alias("n")).distinct().collect()
+    assert sorted(map(tuple, counted)) == sorted(map(tuple, plain))
+
+
 def test_languages_hold_out(spark, small, odd):
     docs = read(spark, small, "documents")
     judged = jobs.document_languages(spark, small).join(docs.select("doc_id", "lang"), "doc_id").where("held_out")
