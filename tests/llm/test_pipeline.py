@@ -48,6 +48,11 @@ def test_texts_in_unknown_scripts_are_dropped(spark, small, docs):
     assert kept == {r["doc_id"] for r in letters.select("doc_id").collect()}
 
 
+def test_each_language_is_predicted_once(spark, small):
+    kept = corpus_pipeline.keep_known_languages(spark, read(spark, small, "documents"), small)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_only_letters_count_as_language(spark, small):
     texts = ["½ ²", "Ⅷ ①", "12 _", "é", "x²"]
     rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
