@@ -153,7 +153,7 @@ def _sets(words: int, percent: int):
 
 
 def divide_skip(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that tie together all sets of a block that are linked.
+    """Links that tie each set of a block to the first of all sets that it is linked with.
 
     For each set, the longest inverted lists are put aside. The others are merged
     with a heap, and sets that occur in them often enough are probed in the long
@@ -168,14 +168,16 @@ def divide_skip(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
     places, owners = grams[order] * n + owners[order], owners[order]
     begins = np.searchsorted(places, np.arange(len(names) + 1) * n)
     own = np.split(grams, np.cumsum(sizes)[:-1])
-    group, links = np.arange(n), []
+    group = np.arange(n)
     searched = np.zeros(n, bool)
     while True:
         members = np.bincount(group, minlength=n)
         largest = members.argmax()
         left = np.flatnonzero(~searched & ((group != largest) | (members[largest] == 1)))
         if not len(left) or members[largest] == n:
-            return links
+            first = np.full(n, n)
+            np.minimum.at(first, group, np.arange(n))
+            return [(i, f) for i, f in enumerate(first[group].tolist()) if i != f]
         q = left[0]
         searched[q] = True
         mine = own[q]
@@ -195,14 +197,13 @@ def divide_skip(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[in
             overlap = overlap + (places[at] == probes).sum(axis=0)
         for other in others[100 * overlap >= percent * (len(mine) + sizes[others] - overlap)]:
             if group[other] != group[q]:
-                links.append((int(q), int(other)))
                 group[group == group[other]] = group[q]
 
 
 def _search_block(words: int, percent: int):
     def run(block: pa.Table) -> pa.Table:
-        # One text of each set.
-        texts = dict(zip(block["set_key"].to_pylist(), block["text"].to_pylist()))
+        # One text of each set, the smallest key first, so that links lead to it.
+        texts = dict(sorted(zip(block["set_key"].to_pylist(), block["text"].to_pylist())))
         keys = list(texts)
         links = divide_skip([found for _, found in shingle_sets(list(texts.values()), words)], percent)
         return pa.table({"a": pa.array([keys[i] for i, _ in links], pa.int64()), "b": pa.array([keys[j] for _, j in links], pa.int64())})
@@ -277,7 +278,7 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     """
     linked = link_documents(docs, id_column, text, words, percent)
     alone = F.when(F.col("component_id").isNull(), F.coalesce("group_key", "text_key"))
-    chosen = linked.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("_one")).select("_one")
-    rows = docs.withColumn("_text_key", F.xxhash64(text))
-    same = rows[id_column].cast("long").eqNullSafe(F.col("_one.doc_id")) & (F.col("_text_key") == F.col("_one.text_key"))
-    return rows.join(chosen, same, "left_semi").dropDuplicates([id_column, "_text_key"]).drop("_text_key")
+    chosen = linked.groupBy("component_id", alone.alias("alone")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")).alias("_first")).select(F.struct("_first.doc_id", "_first.text_key").alias("_one"))
+    # As one column, the key serves the join and the removal of repeats with a single shuffle of the texts.
+    rows = docs.withColumn("_one", F.struct(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key")))
+    return rows.join(chosen, "_one", "left_semi").dropDuplicates(["_one"]).drop("_one")

@@ -177,6 +177,13 @@ def test_corpus_keeps_one_of_near_copies_with_an_added_passage(spark):
     assert sorted(r["doc_id"] or 0 for r in kept) == [0, 1, 3]
 
 
+def test_texts_are_shuffled_once_to_keep_one_of_a_group(spark, odd, capsys):
+    one_per_group(odd.select("doc_id", "text")).explain("formatted")
+    # The formatted plan lists the input of every exchange.
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^]]*)\]", capsys.readouterr().out.split("Initial Plan")[0])
+    assert sum(bool(re.search(r"\btext#", columns)) for columns in moved) == 1
+
+
 def test_words_longer_than_a_slice_and_long_texts():
     assert len(shingles("x" * 3_000_000 + " a b c")) == 1
     words = [str(i) for i in range(400_000)]

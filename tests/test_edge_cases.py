@@ -50,6 +50,13 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), 200: 200, 201: 200}
 
 
+def test_components_that_are_stars_already_need_no_round(spark, monkeypatch):
+    links = spark.createDataFrame([(1, i) for i in range(2, 30)] + [(40, 41)], "a int, b int")
+    written, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda self, *args: written.append(1) or checkpoint(self, *args))
+    assert connected_components(links).count() == 31 and len(written) == 1
+
+
 def test_stream_state_belongs_to_its_source(spark):
     for scale in ("sf0.001", "odd"):
         root = data_dir(scale)
