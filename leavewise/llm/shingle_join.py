@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leavewise.llm.common import stored
+from leavewise.llm.common import likely_in, stored
 from leavewise.operators.components import connected_components
 
 WORDS = 4
@@ -248,14 +248,14 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     one_of = sets.groupBy("set_key").agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("n_shingles").alias("n"))
     members = blocks.join(one_of, "set_key")
     parts = F.ceil(F.greatest(F.count("*") / PART_SETS, F.sum("n") / PART_SHINGLES)).cast("int")
-    wanted = (
+    wanted = stored(
         members.join(members.groupBy("block").agg(parts.alias("parts")), "block")
         .withColumn("part", F.pmod(F.xxhash64("set_key", F.lit(3)), F.col("parts")).cast("int"))
         .select("set_key", "block", "parts", "part", "one.doc_id", "one.text_key")
     )
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_key"] == wanted["text_key"])
     gathered = (
-        texts.join(wanted, same)
+        likely_in(texts, wanted, ["doc_id", "text_key"]).join(wanted, same)
         .select("set_key", "block", "parts", "part", "text", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
         .where("other != part OR parts = 1")
         .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "set_key", "text")

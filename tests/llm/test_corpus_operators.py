@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leavewise.llm import jobs
-from leavewise.llm.common import fold, read
+from leavewise.llm.common import fold, likely_in, read
 from leavewise.llm.language import identify_languages, learn_languages
 from leavewise.llm.maxscore import search_postings, top_products
 from leavewise.llm.mixing import mix
@@ -184,6 +184,14 @@ def test_texts_are_shuffled_once_to_keep_one_of_a_group(spark, odd, capsys):
     assert sum(bool(re.search(r"\btext#", columns)) for columns in moved) == 1
 
 
+def test_rows_that_a_join_needs_are_never_left_out(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit("x").alias("text"))
+    keys = rows.where("id IS NULL OR id % 100 = 0")
+    left = likely_in(rows, keys, ["id"])
+    assert left.columns == rows.columns and left.join(keys, left["id"].eqNullSafe(keys["id"]), "left_semi").count() == 200
+    assert left.count() < 300 and likely_in(rows, keys.limit(0), ["id"]).count() == 0
+
+
 def test_words_longer_than_a_slice_and_long_texts():
     assert len(shingles("x" * 3_000_000 + " a b c")) == 1
     words = [str(i) for i in range(400_000)]
